@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses
+from tunelake.plans import analyses, genre, similar
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +46,12 @@ JOBS: dict[str, Job] = {
     "track_play_totals": analyses.run_track_play_totals,
     "approx_distinct_artists_by_month": analyses.run_approx_distinct_artists_by_month,
     "approx_top_artists": analyses.run_approx_top_artists,
+    "genre_seed_tags": genre.run_genre_seed_tags,
+    "genre_related_tags": genre.run_genre_related_tags,
+    "genre_candidate_tags": genre.run_genre_candidate_tags,
+    "build_genre_vocabulary": genre.run_build_genre_vocabulary,
+    "flag_genre_artists": genre.run_flag_genre_artists,
+    "genre_tag_closure": genre.run_genre_tag_closure,
+    "tag_cooccurrence": genre.run_tag_cooccurrence,
+    "similar_artist_components": similar.run_similar_artist_components,
 }
