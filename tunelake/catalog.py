@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, genre, similar
+from tunelake.plans import analyses, genre, history, similar
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +54,13 @@ JOBS: dict[str, Job] = {
     "genre_tag_closure": genre.run_genre_tag_closure,
     "tag_cooccurrence": genre.run_tag_cooccurrence,
     "similar_artist_components": similar.run_similar_artist_components,
+    "conform_history": history.run_conform_history,
+    "conform_artist": history.run_conform_artist,
+    "dedupe_track_history": history.run_dedupe_track_history,
+    "rewind_history": history.run_rewind_history,
+    "high_watermark": history.run_high_watermark,
+    "unresearched_artists": history.run_unresearched_artists,
+    "unresearched_tracks": history.run_unresearched_tracks,
+    "backfill_artist_ids": history.run_backfill_artist_ids,
+    "history_quality_report": history.run_history_quality_report,
 }
