@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, genre, history, similar
+from tunelake.plans import analyses, enrichment, files, genre, history, similar
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,4 +63,11 @@ JOBS: dict[str, Job] = {
     "unresearched_tracks": history.run_unresearched_tracks,
     "backfill_artist_ids": history.run_backfill_artist_ids,
     "history_quality_report": history.run_history_quality_report,
+    "enriched_plays": enrichment.run_enriched_plays,
+    "artist_tag_lists": enrichment.run_artist_tag_lists,
+    "export_enriched_log": enrichment.run_export_enriched_log,
+    "export_play_log": enrichment.run_export_play_log,
+    "export_artist_lookup": files.run_export_artist_lookup,
+    "export_track_lookup": files.run_export_track_lookup,
+    "read_play_log": files.run_read_play_log,
 }
