@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, enrichment, files, genre, history, similar
+from tunelake.plans import analyses, enrichment, files, genre, history, ingest, similar
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,4 +70,12 @@ JOBS: dict[str, Job] = {
     "export_artist_lookup": files.run_export_artist_lookup,
     "export_track_lookup": files.run_export_track_lookup,
     "read_play_log": files.run_read_play_log,
+    "flatten_play_pages": ingest.run_flatten_play_pages,
+    "flatten_artist_responses": ingest.run_flatten_artist_responses,
+    "flatten_artist_tag_responses": ingest.run_flatten_artist_tag_responses,
+    "flatten_similar_artist_responses": ingest.run_flatten_similar_artist_responses,
+    "flatten_track_responses": ingest.run_flatten_track_responses,
+    "flatten_similar_tag_responses": ingest.run_flatten_similar_tag_responses,
+    "flatten_top_track_responses": ingest.run_flatten_top_track_responses,
+    "validate_landing": ingest.run_validate_landing,
 }
