@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, enrichment, files, genre, history, ingest, similar
+from tunelake.plans import analyses, enrichment, files, genre, history, ingest, loads, similar
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,8 @@ JOBS: dict[str, Job] = {
     "flatten_similar_tag_responses": ingest.run_flatten_similar_tag_responses,
     "flatten_top_track_responses": ingest.run_flatten_top_track_responses,
     "validate_landing": ingest.run_validate_landing,
+    "incremental_play_load": loads.run_incremental_play_load,
+    "initial_play_load": loads.run_initial_play_load,
+    "refresh_artist_metadata": loads.run_refresh_artist_metadata,
+    "refresh_track_metadata": loads.run_refresh_track_metadata,
 }

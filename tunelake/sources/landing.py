@@ -107,12 +107,9 @@ def large_image(response: Column) -> Column:
     return leaf_text(F.get(large, 0), "$.content")
 
 
-def flatten_artist_responses(landing: DataFrame) -> DataFrame:
-    """One artist row per usable artist lookup, keyed by the requested artist."""
-    rows = usable_landings(landing, "artist_info")
-    req, resp = F.col("request"), F.col("response")
-    return rows.select(
-        "landing_id",
+def artist_columns(req: Column, resp: Column) -> list[Column]:
+    """Artist row columns of one lookup: the requested keys (id filled from the response), stats, years, image."""
+    return [
         F.coalesce(leaf_id(req, "$.artist_mbid"), leaf_id(resp, "$.mbid")).alias("artist_mbid"),
         leaf_text(req, "$.artist_name").alias("artist_name"),
         leaf_text(resp, "$.name").alias("response_name"),
@@ -123,7 +120,19 @@ def flatten_artist_responses(landing: DataFrame) -> DataFrame:
         leaf_number(resp, "$.bio.formationlist.yearfrom", "int").alias("yearfrom"),
         leaf_number(resp, "$.bio.formationlist.yearto", "int").alias("yearto"),
         large_image(resp).alias("image"),
-    )
+    ]
+
+
+def count_named(resp: Column, path: str) -> Column:
+    """How many elements of the list at ``path`` have a string ``name``."""
+    named = F.filter(as_list(node(resp, path)), lambda e: leaf_text(e, "$.name").isNotNull())
+    return F.coalesce(F.size(named), F.lit(0)).cast("int")
+
+
+def flatten_artist_responses(landing: DataFrame) -> DataFrame:
+    """One artist row per usable artist lookup, keyed by the requested artist."""
+    rows = usable_landings(landing, "artist_info")
+    return rows.select("landing_id", *artist_columns(F.col("request"), F.col("response")))
 
 
 def _named_elements(rows: DataFrame, path: str, pos: str) -> DataFrame:
