@@ -10,6 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans import analyses, enrichment, files, genre, history, ingest, loads, similar
+from tunelake.streaming import artists as stream_artists
+from tunelake.streaming import logs as stream_logs
+from tunelake.streaming import plays as stream_plays
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +85,8 @@ JOBS: dict[str, Job] = {
     "initial_play_load": loads.run_initial_play_load,
     "refresh_artist_metadata": loads.run_refresh_artist_metadata,
     "refresh_track_metadata": loads.run_refresh_track_metadata,
+    "stream_play_pages": stream_plays.run_stream_play_pages,
+    "stream_plays_by_month": stream_plays.run_stream_plays_by_month,
+    "stream_play_log": stream_logs.run_stream_play_log,
+    "stream_artist_metadata": stream_artists.run_stream_artist_metadata,
 }
