@@ -37,13 +37,13 @@ def conform_history(history: DataFrame) -> DataFrame:
 def store_conformed_history(history: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> str:
     """Write conformed plays partitioned by month; untimed rows land in the NULL-month partition.
 
-    Rows are clustered by month before the write so each task writes few
-    month files, and files are capped in size so a hot month is split.
+    Plays are stored in load order, so each input split already covers few
+    months: writing without a shuffle keeps a hot month spread over many
+    tasks, and capped file sizes keep each file bounded.
     """
     conformed = conform_history(history)
     (
-        conformed.repartition("month", F.floor(F.rand(7) * 16))
-        .write.mode("errorifexists")
+        conformed.write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("month")
         .parquet(path)
