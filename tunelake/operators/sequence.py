@@ -27,17 +27,23 @@ def with_neighbours(
     values: Sequence[str] = ("artist_name",),
     by: Sequence[str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Adds ``prev_<v>`` and ``next_<v>`` from the previous and next play.
 
-    ``plays`` must be distinct timed plays, so the chronological order (time,
-    then the other six columns) is total.  ``by`` names grouping columns such
-    as a listener id; neighbours never cross groups.  No time gap breaks a pair.
+    The chronological order (time, then the other six columns) is total only
+    over distinct plays: pass distinct timed plays, or timed plays with
+    ``dedupe=True``, which hash-partitions them by time bucket before
+    removing repeats so that the de-duplication, the bucket windows and the
+    edge join all share one shuffle.  ``by`` names grouping columns such as
+    a listener id; neighbours never cross groups.  No time gap breaks a pair.
     """
     values = list(values)
     by = list(by)
     order = chronological()
     bucketed = plays.withColumn("_bucket", F.floor(F.col("time_utc") / F.lit(bucket_seconds)))
+    if dedupe:
+        bucketed = bucketed.repartition(*by, "_bucket").distinct()
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order)
     local = bucketed.select(
         "*",

@@ -270,7 +270,7 @@ def artist_tracks_by_hours(
 
 
 def _neighbour_counts(history: DataFrame, artist_name: str, side: str) -> DataFrame:
-    with_sides = with_neighbours(distinct_plays(history), ["artist_name"])
+    with_sides = with_neighbours(timed_plays(history), ["artist_name"], dedupe=True)
     other = F.col(f"{side}_artist_name")
     mine = plays_of_artist(with_sides, artist_name).filter(
         F.col("artist_name").isNotNull() & other.isNotNull() & (other != F.col("artist_name"))
@@ -290,7 +290,7 @@ def artists_played_before(history: DataFrame, artist_name: str) -> DataFrame:
 
 def artist_transitions(history: DataFrame) -> DataFrame:
     """How often each artist name is followed directly by each different artist name."""
-    pairs = with_neighbours(distinct_plays(history), ["artist_name"])
+    pairs = with_neighbours(timed_plays(history), ["artist_name"], dedupe=True)
     nxt = F.col("next_artist_name")
     counted = pairs.filter(F.col("artist_name").isNotNull() & nxt.isNotNull() & (nxt != F.col("artist_name")))
     return counted.groupBy("artist_name", nxt.alias("next_artist_name")).agg(F.count(F.lit(1)).alias("plays"))
