@@ -1,11 +1,16 @@
 """Neighbouring plays in chronological order over the whole history.
 
 An unpartitioned ``lag``/``lead`` would move every play into one task.
-Instead plays are cut into time buckets (an hour by default); ``lag`` and
-``lead`` run inside each bucket, in parallel, and only the first and last
-play of every non-empty bucket are lined up in a small edge table (one row
-per bucket, so its size follows the time span, not the play count).  The
-edge table supplies the neighbour across a bucket boundary, so the result
+Instead plays are cut into short time buckets (a minute by default);
+``lag`` and ``lead`` run inside each bucket, in parallel, and only the
+first and last play of every non-empty bucket form an edge table (one row
+per bucket).  The neighbour across a bucket boundary comes from lining up
+that edge table, which is done the same way one level up: buckets are
+grouped into super-buckets of ``fanout`` buckets, lined up inside each
+super-bucket, and only the super-bucket edges go up a level.  After
+``levels`` levels the remaining table has one row per non-empty top-level
+bucket (a minute times ``fanout ** levels``), so no window ever holds more
+than a bucket's plays or ``fanout`` edges, whatever the span.  The result
 equals the global window exactly.
 """
 
@@ -19,7 +24,37 @@ from pyspark.sql import functions as F
 from tunelake.operators.plays import chronological
 from tunelake.schemas import PLAY_COLUMNS
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 60
+DEFAULT_FANOUT = 1024
+DEFAULT_LEVELS = 2
+
+
+def _line_up(edges: DataFrame, by: list[str], key: str, fanout: int, levels: int) -> DataFrame:
+    """For rows ``(*by, key, _head, _tail)`` add the previous row's tail and the next row's head, in key order."""
+    if levels == 0:
+        w = Window.partitionBy(*by).orderBy(key)
+        return edges.select(*by, key, F.lag("_tail").over(w).alias("_before"), F.lead("_head").over(w).alias("_after"))
+    sup = f"_sup{levels}"
+    grouped = edges.withColumn(sup, F.floor(F.col(key) / F.lit(fanout)))
+    inner = Window.partitionBy(*by, sup).orderBy(key)
+    local = grouped.select(
+        *by,
+        key,
+        sup,
+        F.lag("_tail").over(inner).alias("_lb"),
+        F.lead("_head").over(inner).alias("_la"),
+        F.lag(F.lit(True)).over(inner).isNull().alias("_first"),
+        F.lead(F.lit(True)).over(inner).isNull().alias("_last"),
+    )
+    upper = grouped.groupBy(*by, sup).agg(F.min_by("_head", key).alias("_head"), F.max_by("_tail", key).alias("_tail"))
+    lined = _line_up(upper, by, sup, fanout, levels - 1)
+    joined = local.join(lined, on=[*by, sup], how="left")
+    return joined.select(
+        *by,
+        key,
+        F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_lb")).alias("_before"),
+        F.when(F.col("_last"), F.col("_after")).otherwise(F.col("_la")).alias("_after"),
+    )
 
 
 def with_neighbours(
@@ -28,6 +63,8 @@ def with_neighbours(
     by: Sequence[str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     dedupe: bool = False,
+    fanout: int = DEFAULT_FANOUT,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Adds ``prev_<v>`` and ``next_<v>`` from the previous and next play.
 
@@ -59,13 +96,7 @@ def with_neighbours(
         F.min_by(payload, key).alias("_head"),
         F.max_by(payload, key).alias("_tail"),
     )
-    across = Window.partitionBy(*by).orderBy("_bucket")
-    edges = edges.select(
-        *by,
-        "_bucket",
-        F.lag("_tail").over(across).alias("_before"),
-        F.lead("_head").over(across).alias("_after"),
-    )
+    edges = _line_up(edges, by, "_bucket", fanout, levels)
 
     joined = local.join(edges, on=[*by, "_bucket"], how="left")
     out = joined.select(
