@@ -73,3 +73,10 @@ def test_flags_and_hops(spark):
     pairs = {(r.tag_a, r.tag_b) for r in genre.tag_cooccurrence(tags).collect()}
     assert ("grind", "black metal") in pairs and ("black metal", "grind") in pairs
     assert all((b, a) in pairs for a, b in pairs)
+
+
+def test_manual_rows_are_active_source_three(spark):
+    tags, overrides, artists = _tables(spark)
+    manual = spark.createDataFrame([("techno",), ("techno",), (None,)], "tag string")
+    vocab = genre.build_genre_vocabulary(tags, overrides, manual=manual)
+    assert sorted(tuple(r) for r in vocab.filter("source = 3").collect()) == [("techno", 3, True)]

@@ -46,12 +46,17 @@ def genre_candidate_tags(artist_tags: DataFrame, keyword: str = DEFAULT_KEYWORD)
 
 
 def build_genre_vocabulary(
-    artist_tags: DataFrame, tag_overrides: DataFrame, keyword: str = DEFAULT_KEYWORD
+    artist_tags: DataFrame,
+    tag_overrides: DataFrame,
+    keyword: str = DEFAULT_KEYWORD,
+    manual: DataFrame | None = None,
 ) -> DataFrame:
     """Vocabulary rows ``(tag, source, active)``: 0 seed, 1 related, 2 candidate (inactive).
 
     Overrides switch a related tag off by exact text; related tags holding
-    the keyword are purged, leaving their seed rows.
+    the keyword are purged, leaving their seed rows.  ``manual`` optionally
+    holds curator-chosen tags (a ``tag`` column), added as active source 3
+    rows.
     """
     members = memberships(artist_tags)
     seeds = genre_seed_tags(artist_tags, keyword)
@@ -65,12 +70,15 @@ def build_genre_vocabulary(
         .join(overrides, on="tag", how="left")
         .select("tag", F.lit(1).alias("source"), F.col("_off").isNull().alias("active"))
     )
-    return (
+    rows = (
         seeds.select("tag", F.lit(0).alias("source"), F.lit(True).alias("active"))
         .unionByName(one_hop)
         .unionByName(candidates.select("tag", F.lit(2).alias("source"), F.lit(False).alias("active")))
-        .select("tag", F.col("source").cast("int").alias("source"), "active")
     )
+    if manual is not None:
+        curated = manual.filter(F.col("tag").isNotNull()).select("tag").distinct()
+        rows = rows.unionByName(curated.select("tag", F.lit(3).alias("source"), F.lit(True).alias("active")))
+    return rows.select("tag", F.col("source").cast("int").alias("source"), "active")
 
 
 def active_genre_tags(vocabulary: DataFrame) -> DataFrame:
