@@ -78,7 +78,9 @@ def with_neighbours(
     values = list(values)
     by = list(by)
     order = chronological()
-    bucketed = plays.withColumn("_bucket", F.floor(F.col("time_utc") / F.lit(bucket_seconds)))
+    # Plays without a time have no place in the order.
+    timed = plays.filter(F.col("time_utc").isNotNull())
+    bucketed = timed.withColumn("_bucket", F.floor(F.col("time_utc") / F.lit(bucket_seconds)))
     if dedupe:
         bucketed = bucketed.repartition(*by, "_bucket").distinct()
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order)
