@@ -55,6 +55,16 @@ def top_per_group(
     return counts.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
+    """Attach each group's row count to every row of the group.
+
+    Computed as an aggregate joined back on the keys rather than a window, so
+    a large group is counted map-side instead of being buffered in one task.
+    """
+    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.join(totals, on=list(keys), how="left")
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
     """Numbers the rows of a bounded result (e.g. a top-k) in ``order`` from 1."""
     return df.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunelake import schemas
 from tunelake.session import use_utc
@@ -35,6 +38,44 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+TABLE_DEFAULTS = {"is_metal": False, "active": True}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Conform rows to table ``name``'s fixed schema and fill its defaults.
+
+    Columns are cast with ``try_cast`` (text that does not parse becomes
+    NULL), empty text becomes NULL, missing columns are NULL, and the
+    defaults apply: ``is_metal`` false, ``active`` true, ``created_date`` now.
+    """
+    present = set(df.columns)
+    cols = []
+    for field in schemas.TABLES[name].fields:
+        c = F.col(field.name).try_cast(field.dataType) if field.name in present else F.lit(None).cast(field.dataType)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == "", F.lit(None).cast("string")).otherwise(c)
+        if field.name in TABLE_DEFAULTS:
+            c = F.coalesce(c, F.lit(TABLE_DEFAULTS[field.name]))
+        if field.name == "created_date":
+            c = F.coalesce(c, F.current_timestamp())
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def sql_source(spark: SparkSession, root: str, query: str, limit: int | None = None) -> DataFrame:
+    """Start a pipeline from a SQL query over the stored tables, registered as temporary views.
+
+    Tables missing from ``root`` are skipped; ``limit`` caps a preview.
+    """
+    for name in schemas.TABLES:
+        try:
+            read_table(spark, root, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+    out = spark.sql(query)
+    return out.limit(limit) if limit is not None else out
+
+
 @dataclass
 class Tables:
     """Lazy accessors for the stored tables under one folder."""
