@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.session import cut_lineage
+
 
 def memberships(tags: DataFrame, tag: str = "tag") -> DataFrame:
     """Distinct ``(kind, key, tag)``: every non-NULL tag in its id group and its name group."""
@@ -71,7 +73,7 @@ def hop_distances(members: DataFrame, seeds: DataFrame, checkpoint: bool = True)
     """
     reached = seeds.select("tag").distinct().withColumn("hops", F.lit(0))
     if checkpoint:
-        reached = reached.checkpoint()
+        reached = cut_lineage(reached)
     frontier = reached
     depth = 0
     while True:
@@ -79,12 +81,12 @@ def hop_distances(members: DataFrame, seeds: DataFrame, checkpoint: bool = True)
         found = members.join(groups, on=["kind", "key"], how="left_semi").select("tag").distinct()
         new = found.join(reached.select("tag"), on="tag", how="left_anti").withColumn("hops", F.lit(depth + 1))
         if checkpoint:
-            new = new.checkpoint()
+            new = cut_lineage(new)
         if new.isEmpty():
             break
         reached = reached.unionByName(new)
         if checkpoint:
-            reached = reached.checkpoint()
+            reached = cut_lineage(reached)
         frontier = new
         depth += 1
     return reached.select("tag", F.col("hops").cast("int").alias("hops"))
@@ -114,7 +116,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
         F.least(src, dst).alias("v"),
     ).filter(F.col("u") != F.col("v")).distinct()
     if checkpoint:
-        e = e.checkpoint()
+        e = cut_lineage(e)
 
     while True:
         # Large star: connect every strictly larger neighbour of a node to the node's neighbourhood minimum.
@@ -138,7 +140,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
             .distinct()
         )
         if checkpoint:
-            small = small.checkpoint()
+            small = cut_lineage(small)
         added = small.join(e, on=["u", "v"], how="left_anti")
         removed = e.join(small, on=["u", "v"], how="left_anti")
         changed = not added.isEmpty() or not removed.isEmpty()

@@ -19,7 +19,7 @@ from tunelake.functions.columns import epoch_month
 from tunelake.plans.enrichment import enrich, enriched_log_lines
 from tunelake.plans.loads import not_yet_stored
 from tunelake.schemas import PLAY_COLUMNS
-from tunelake.session import job_folder, use_utc
+from tunelake.session import cut_lineage, job_folder, use_utc
 from tunelake.sources.landing import landed_plays
 from tunelake.sources.tables import Tables, table_path
 from tunelake.streaming.common import all_batches, batches_before, read_stream, run_until_caught_up
@@ -44,7 +44,7 @@ def stream_play_pages(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        landed = landed_plays(batch).distinct().checkpoint()
+        landed = cut_lineage(landed_plays(batch).distinct())
         bounds = landed.agg(F.min("time_utc"), F.max("time_utc")).first()
         if bounds is None or bounds[0] is None:
             new = landed
@@ -88,7 +88,7 @@ def stream_plays_by_month(
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).distinct()
-        rows = rows.withColumn("month", epoch_month("time_utc")).checkpoint()
+        rows = cut_lineage(rows.withColumn("month", epoch_month("time_utc")))
         months = rows.select("month").distinct()
         earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).join(months, on="month", how="left_semi")
         cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ["month", *PLAY_COLUMNS]]
