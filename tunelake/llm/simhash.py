@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm.corpus import id_or_lowest, read_table, stored
@@ -199,6 +199,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that of the smallest ``doc_id``.
+
+    Rows without an id stay, since no group can name them.
+    """
+    groups = near_duplicates(docs.filter(docs["doc_id"].isNotNull()), shingle, max_bits)
+    leads = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"].cast("long").alias("id"))
+    one = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    kept = rows.filter("id is not null").join(leads, "id", "left_semi").withColumn("one", one).filter("one = 1")
+    return kept.select("document").unionByName(rows.filter("id is null").select("document")).select("document.*")
+
+
 def query(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, folder, "documents"))
