@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tunelake.llm.word_hashes import text_slices
 
 
-def code_point_slices(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def code_point_slices(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts: first row, offsets in code points, code points."""
     for row, offsets, data in text_slices(texts, most_bytes):
         points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
@@ -19,19 +19,30 @@ def code_point_slices(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tu
         yield row, np.minimum(heads[offsets], len(points)), points
 
 
-def gram_features(points: np.ndarray, offsets: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Feature number (``bits`` wide) of each run of ``size`` code points, and its text's number.
+def gram_features(points: np.ndarray, offsets: np.ndarray, longest: int, bits: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``, the feature number of the run that starts at each code point.
 
-    Runs do not reach from one text into the next.
+    Numbers are ``bits`` wide.  Runs that would reach into the next text have the number 2**bits.
     """
-    count = max(0, len(points) - size + 1)
-    hashed = np.full(count, size * 0x9E3779B1 & 0xFFFFFFFF, np.uint32)
-    for i in range(size):
-        hashed = (hashed ^ points[i : i + count]) * np.uint32(0x85EBCA6B)
+    hashed = np.zeros(len(points), np.uint32)
+    for more in range(min(longest, len(points))):
+        hashed = (hashed[: len(points) - more] ^ points[more:]) * np.uint32(0x85EBCA6B)
         hashed ^= hashed >> np.uint32(15)
-    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    inside = text[:count] == text[size - 1 :] if count else np.empty(0, bool)
-    return (hashed >> np.uint32(32 - bits))[inside], text[:count][inside]
+        features = np.full(len(points), 1 << bits, np.int32)
+        features[: len(hashed)] = hashed >> np.uint32(32 - bits)
+        for back in range(1, more + 1):
+            ends = offsets[1:] - back
+            features[ends[ends >= 0]] = 1 << bits
+        yield features
+
+
+def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the rows of ``values`` that belong to each text; an empty text has zero."""
+    sums = np.zeros((len(offsets) - 1, values.shape[1]), values.dtype)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        sums[filled] = np.add.reduceat(values, offsets[filled], axis=0)
+    return sums
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes | None:

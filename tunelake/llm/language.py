@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.characters import code_point_slices, fit_in_one_task, gram_features
+from tunelake.llm.characters import code_point_slices, fit_in_one_task, gram_features, sums_by_text
 from tunelake.llm.corpus import id_or_lowest, read_table
 
 UNDETERMINED = "und"
 
-_SIZES = (1, 2, 3)
+_LONGEST = 3
 _BITS = 17
 _SCALE = 100.0
 
@@ -33,18 +33,18 @@ def _document_counts(texts: DataFrame) -> tuple[int, np.ndarray]:
     """Number of texts, and of texts that hold each n-gram; every text is read whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, holders = 0, np.zeros(1 << _BITS, np.int64)
+        rows, holders = 0, np.zeros(1 << _BITS, np.int32)
+        seen = np.zeros((1 << _BITS) + 1, bool)
         for batch in batches:
             for _, offsets, points in code_point_slices(batch.column(0)):
-                grams = [gram_features(points, offsets, size, _BITS) for size in _SIZES]
+                grams = list(gram_features(points, offsets, _LONGEST, _BITS))
                 rows += len(offsets) - 1
-                cuts = [np.searchsorted(text, np.arange(len(offsets))) for _, text in grams]
-                for n in range(len(offsets) - 1):
-                    seen = np.zeros(1 << _BITS, bool)
-                    for (features, _), cut in zip(grams, cuts):
-                        seen[features[cut[n] : cut[n + 1]]] = True
-                    holders += seen
-        columns = [pa.array([rows], pa.int64()), pa.array([holders.tobytes()], pa.binary())]
+                for start, end in zip(offsets[:-1], offsets[1:]):
+                    seen[:] = False
+                    for features in grams:
+                        seen[features[start:end]] = True
+                    holders += seen[:-1]
+        columns = [pa.array([rows], pa.int64()), pa.array([holders.astype(np.int64).tobytes()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["rows", "holders"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,11 +69,11 @@ def _train(idf: np.ndarray, passes: int, rate: float, l1: float, l2: float):
 
     def vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, offsets, points in code_point_slices(texts):
-            for n in range(len(offsets) - 1):
-                own = points[offsets[n] : offsets[n + 1]]
-                ends = np.array([0, len(own)])
-                features = np.concatenate([gram_features(own, ends, size, _BITS)[0] for size in _SIZES])
-                found, counts = np.unique(features, return_counts=True)
+            grams = [*gram_features(points, offsets, _LONGEST, _BITS), np.empty(0, np.int32)]
+            for start, end in zip(offsets[:-1], offsets[1:]):
+                found, counts = np.unique(np.concatenate([g[start:end] for g in grams]), return_counts=True)
+                if len(found) and found[-1] == 1 << _BITS:
+                    found, counts = found[:-1], counts[:-1]
                 yield found, counts / max(1, counts.sum()) * idf[found] * _SCALE
 
     def fit(table: pa.Table) -> bytes:
@@ -160,21 +160,18 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, weights, used, bias = pickle.loads(shared.value)
-        table = np.zeros((len(langs), 1 << _BITS), np.float32)
-        table[:, used] = weights.T
+        table = np.zeros(((1 << _BITS) + 1, len(langs)), np.float32)
+        table[used] = weights
         for batch in batches:
             logits = np.zeros((len(batch), len(langs)))
             texts = batch.column(1)
             for row, offsets, points in code_point_slices(texts):
-                size = len(offsets) - 1
-                total = np.zeros(size)
-                sums = np.zeros((size, len(langs)))
-                for length in _SIZES:
-                    features, text = gram_features(points, offsets, length, _BITS)
-                    total += np.bincount(text, minlength=size)
-                    for k in range(len(langs)):
-                        sums[:, k] += np.bincount(text, table[k][features], minlength=size)
-                logits[row : row + size] = sums / np.maximum(total, 1)[:, None] + bias
+                found = np.zeros((len(points), len(langs)), np.float32)
+                for features in gram_features(points, offsets, _LONGEST, _BITS):
+                    found += table[features]
+                lengths = np.diff(offsets)
+                grams = sum(np.maximum(lengths - shorter, 0) for shorter in range(_LONGEST))
+                logits[row : row + len(lengths)] = sums_by_text(found, offsets) / np.maximum(grams, 1)[:, None] + bias
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
             known = np.asarray(texts.is_valid())

@@ -23,7 +23,7 @@ from tunelake.llm.language import in_fold
 from tunelake.llm.word_hashes import text_slices, word_hashes
 
 _BITS = 10
-_SIZES = (1, 2, 3)
+_LONGEST = 3
 _WIDTH = (1 << _BITS) + 3
 
 
@@ -46,11 +46,12 @@ def features(texts: pa.Array) -> np.ndarray:
     for row, offsets, points in code_point_slices(texts):
         size = len(offsets) - 1
         shapes = np.where(points < 1 << 16, _shapes()[np.minimum(points, 0xFFFF)], np.uint32(ord("a")))
-        counts = np.zeros(size << _BITS)
-        for length in _SIZES:
-            grams, text = gram_features(shapes, offsets, length, _BITS)
-            counts += np.bincount((text.astype(np.int64) << _BITS) + grams, minlength=size << _BITS)
-        rates = counts.reshape(size, -1) / np.maximum(np.diff(offsets), 1)[:, None]
+        slots = (1 << _BITS) + 1
+        base = np.repeat(np.arange(size) * slots, np.diff(offsets))
+        counts = np.zeros(size * slots)
+        for grams in gram_features(shapes, offsets, _LONGEST, _BITS):
+            counts += np.bincount(base + grams, minlength=len(counts))
+        rates = counts.reshape(size, slots)[:, :-1] / np.maximum(np.diff(offsets), 1)[:, None]
         out[row : row + size, : 1 << _BITS] = np.log1p(100 * rates)
     for row, offsets, data in text_slices(texts):
         words, firsts = word_hashes(offsets, data)

@@ -136,7 +136,7 @@ def _meet(prefix: np.ndarray, prints: np.ndarray, prefix_bits: int, radius: int,
     return _forest(a[near], b[near])
 
 
-def near_links(prints: DataFrame, max_bits: int = 4, prefix_bits: int = 16, variants_at_once: int = 6_000_000) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int = 4, prefix_bits: int = 16, variants_at_once: int = 3_000_000) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints at most ``max_bits`` apart.
 
     ``max_bits`` must be even.  The links form the same groups as all close

@@ -40,7 +40,7 @@ def span_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts: first row, byte offsets, bytes.  Null is empty."""
     column = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
