@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.corpus import ASCII_SPACE, ascii_lower, id_or_lowest, read_table, sha256_text, stored
 
 _HASH = ["h1", "h2"]
+_PARTS = 16
 
 
 class LineIndex:
@@ -106,8 +107,11 @@ def deduplicate_lines(
     shared = (
         repeats.select(*_HASH, "id").distinct().groupBy(*_HASH).count().filter(F.col("count") >= min_docs - 1)
     )
+    # A line of very many documents is looked up in several parts.
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    part = F.pmod(F.xxhash64("id"), F.lit(_PARTS)).cast("int")
     drops = (
-        repeats.join(shared, _HASH, "left_semi")
+        repeats.withColumn("part", part).join(shared, [*_HASH, "part"], "left_semi")
         .groupBy("id", "variant")
         .agg(F.sort_array(F.collect_set("pos")).alias("drops"))
     )
