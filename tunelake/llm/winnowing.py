@@ -110,14 +110,19 @@ def compare_with_next(docs: DataFrame, k: int = 3, w: int = 4) -> DataFrame:
         F.xxhash64(docs["text"]).alias("variant"),
         F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"),
     )
-    order = stored(next_rows(texts.select("id", "variant")).withColumn("copy", F.lit(1)), "next-documents")
+    order = stored(next_rows(texts.select("id", "variant")).withColumn("copies", F.lit(1)), "next-documents")
     copy = F.row_number().over(Window.partitionBy("id", "variant").orderBy("variant"))
     following = texts.withColumn("copy", copy).select(
         F.col("id").alias("next_id"), F.col("variant").alias("next_variant"), "copy", F.col("text").alias("next_text")
     )
-    pairs = texts.join(
-        following.join(order, ["next_id", "next_variant", "copy"]).select("id", "variant", "next_text"), ["id", "variant"]
+    # The texts are shuffled by their key once for both sides, and once more as the next of another.
+    following = following.alias("f").join(
+        order.alias("o"),
+        (F.col("f.next_id") == F.col("o.next_id"))
+        & (F.col("f.next_variant") == F.col("o.next_variant"))
+        & (F.col("copy") <= F.col("copies")),
     )
+    pairs = texts.join(following.select("id", "variant", "next_text"), ["id", "variant"])
     half = F.floor(F.length("text") / 2).cast("int")
     rows = pairs.select(
         F.col("id").alias("doc_id"),
