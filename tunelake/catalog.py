@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, enrichment, files, genre, history, ingest, learning, loads, similar
+from tunelake.plans import analyses, enrichment, files, genre, history, ingest, learning, loads, lookups, similar
 from tunelake.streaming import artists as stream_artists
 from tunelake.streaming import logs as stream_logs
 from tunelake.streaming import plays as stream_plays
@@ -85,6 +85,12 @@ JOBS: dict[str, Job] = {
     "initial_play_load": loads.run_initial_play_load,
     "refresh_artist_metadata": loads.run_refresh_artist_metadata,
     "refresh_track_metadata": loads.run_refresh_track_metadata,
+    "plays_with_month_totals": analyses.run_plays_with_month_totals,
+    "values_heard_by_month": analyses.run_values_heard_by_month,
+    "query_tables_by_sql": analyses.run_query_tables_by_sql,
+    "genre_vocabulary_manual_rows": genre.run_genre_vocabulary_manual_rows,
+    "load_similar_tags": lookups.run_load_similar_tags,
+    "load_artist_top_tracks": lookups.run_load_artist_top_tracks,
     "learn_genre_flag": learning.run_learn_genre_flag,
     "stream_play_pages": stream_plays.run_stream_play_pages,
     "stream_plays_by_month": stream_plays.run_stream_plays_by_month,

@@ -125,16 +125,6 @@ def kv_escape(c: Column | str) -> Column:
     return F.replace(c, F.lit("\n"), F.lit("\\n"))
 
 
-def kv_unescape(c: Column | str) -> Column:
-    """Undo :func:`kv_escape` (``\\n`` -> newline, ``\\"`` -> quote, ``\\\\`` -> backslash)."""
-    # Split at escaped backslashes first so that "\\\\n" (backslash, n) is not read as a newline.
-    parts = F.split(_col(c), r"\\\\", -1)
-    undone = F.transform(
-        parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"'))
-    )
-    return F.array_join(undone, "\\")
-
-
 def text_or_empty(c: Column | str) -> Column:
     """NULL prints as nothing in a log line."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))
@@ -148,4 +138,4 @@ def quoted(c: Column | str) -> Column:
 def whole_number(c: Column | str, kind: str = "bigint") -> Column:
     """Text of an optional minus and digits only, as a number; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast(kind))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast(kind))

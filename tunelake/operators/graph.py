@@ -1,7 +1,7 @@
 """Graph work on edge tables: tag co-occurrence, hop distances and components.
 
 Two ``artist_tags`` rows *share an artist* when their ``artist_mbid`` values
-are equal and not NULL, **or** their ``artist_name`` values are.  That
+are equal and neither NULL nor empty, **or** their ``artist_name`` values are.  That
 relation is not transitive, so artists are never merged into one key.
 Instead each tag row is a member of up to two *groups*: ``(0, artist_mbid)``
 and ``(1, artist_name)``; rows share an artist exactly when they share a
@@ -26,7 +26,7 @@ from tunelake.session import cut_lineage
 def memberships(tags: DataFrame, tag: str = "tag") -> DataFrame:
     """Distinct ``(kind, key, tag)``: every non-NULL tag in its id group and its name group."""
     rows = tags.filter(F.col(tag).isNotNull())
-    by_id = rows.filter(F.col("artist_mbid").isNotNull()).select(
+    by_id = rows.filter(F.col("artist_mbid") != "").select(
         F.lit(0).alias("kind"), F.col("artist_mbid").alias("key"), F.col(tag).alias("tag")
     )
     by_name = rows.filter(F.col("artist_name").isNotNull()).select(

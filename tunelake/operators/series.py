@@ -17,17 +17,21 @@ def fill_months(
     series: DataFrame,
     fill: Mapping[str, object] | None = None,
     month: str = "month",
-    span: DataFrame | None = None,
 ) -> DataFrame:
-    """Every month from the first to the last month of ``span`` (default ``series``).
+    """Every month from the first to the last month of ``series``, which has one row per month.
 
-    Missing months get ``fill`` values (counts are 0, sums stay NULL).  An
-    empty span gives no rows.
+    Each row is followed by the empty months before the next one, so the
+    series is computed once.  Missing months get ``fill`` values (counts are
+    0, sums stay NULL).  An empty series gives no rows.
     """
-    span = series if span is None else span
-    bounds = span.agg(F.min(month).alias("_lo"), F.max(month).alias("_hi"))
-    months = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(month))
-    out = months.join(series, on=month, how="left")
+    following = F.lead(month).over(Window.partitionBy(F.lit(1)).orderBy(month))
+    last = F.coalesce(F.add_months(following, -1), F.col(month))
+    spread = series.withColumn("_months", F.sequence(month, last, F.expr("INTERVAL 1 MONTH"))).select(
+        "*", F.explode("_months").alias("_each")
+    )
+    own = F.col("_each") == F.col(month)
+    values = [F.when(own, F.col(c)).alias(c) for c in series.columns if c != month]
+    out = spread.select(F.col("_each").alias(month), *values)
     if fill:
         out = out.fillna(dict(fill))
     return out

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake import schemas
 from tunelake.functions.columns import (
     epoch_to_ts,
     format_mmss,
@@ -33,9 +34,10 @@ from tunelake.operators.plays import (
     with_year,
 )
 from tunelake.operators.sequence import with_neighbours
-from tunelake.operators.series import fill_months, percent_of_total, rank_rows, top_per_group
+from tunelake.operators.series import fill_months, percent_of_total, rank_rows, top_per_group, with_group_totals
 from tunelake.schemas import PLAY_COLUMNS
-from tunelake.sources.tables import Tables
+from tunelake.session import job_folder, use_utc
+from tunelake.sources.tables import Tables, sql_source, write_version
 
 ARTIST_ATTRIBUTES = ["listeners", "playcount", "placeformed", "yearformed", "yearfrom", "yearto", "image", "is_metal"]
 
@@ -459,6 +461,31 @@ def track_play_totals(history: DataFrame, track_details: DataFrame) -> DataFrame
     )
 
 
+def with_play_totals(track_details: DataFrame, totals: DataFrame) -> DataFrame:
+    """The track details with ``my_playcount`` and ``my_listen_duration`` taken from ``totals``."""
+    fresh = totals.select("track_mbid", "my_playcount", "my_listen_duration")
+    return track_details.drop("my_playcount", "my_listen_duration").join(fresh, "track_mbid", "left").select(*track_details.columns)
+
+
+def plays_with_month_totals(history: DataFrame, artist: DataFrame) -> DataFrame:
+    """Every distinct timed play with the number of plays in its month and on its genre side of the month."""
+    plays = with_genre_flag(with_month(distinct_plays(history)), artist)
+    totals = with_group_totals(with_group_totals(plays, ["month"], "month_plays"), ["month", "is_metal"], "flag_plays")
+    return totals.select(
+        *PLAY_COLUMNS, "month", "is_metal", "month_plays", "flag_plays",
+        percent_of_total(F.col("flag_plays"), F.col("month_plays")).alias("flag_pct"),
+    )
+
+
+def values_heard_by_month(history: DataFrame, field: str = "artist_name") -> DataFrame:
+    """The distinct values of a text ``field`` heard in each month, in order; empty months have an empty list."""
+    if field not in SEARCHABLE:
+        raise ValueError(f"field must be one of {SEARCHABLE}")
+    value = F.when(F.col(field) != "", F.col(field))
+    heard = with_month(timed_plays(history)).groupBy("month").agg(F.sort_array(F.collect_set(value)).alias("heard"))
+    return fill_months(heard).select("month", F.coalesce("heard", F.array().cast("array<string>")).alias("heard"))
+
+
 # ---------------------------------------------------------------------------
 # Approximate answers for very large histories
 
@@ -648,8 +675,12 @@ def run_search_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_track_play_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the track details with refreshed totals as a new version; returns the totals read back."""
     t = Tables(spark, root)
-    return track_play_totals(t.track_history, t.track_details)
+    refreshed = with_play_totals(t.track_details, track_play_totals(t.track_history, t.track_details))
+    path = write_version(refreshed, job_folder(spark, "track_details"))
+    stored = spark.read.schema(schemas.TRACK_DETAILS).parquet(path)
+    return newest_per_key(stored, "track_mbid", ["duration", "my_playcount", "my_listen_duration"])
 
 
 def run_approx_distinct_artists_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -658,3 +689,20 @@ def run_approx_distinct_artists_by_month(spark: SparkSession, root: str) -> Data
 
 def run_approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_artists(Tables(spark, root).track_history)
+
+
+def run_plays_with_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return plays_with_month_totals(t.track_history, t.artist)
+
+
+def run_values_heard_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return values_heard_by_month(Tables(spark, root).track_history)
+
+
+def run_query_tables_by_sql(
+    spark: SparkSession, root: str, statement: str = "select * from track_history where time_utc IS NOT NULL"
+) -> DataFrame:
+    """The result of a reading SQL statement over the stored tables."""
+    use_utc(spark)
+    return sql_source(spark, root, statement)

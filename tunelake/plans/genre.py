@@ -145,6 +145,14 @@ def run_build_genre_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("tag string, source int, active boolean").parquet(path)
 
 
+def run_genre_vocabulary_manual_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the vocabulary with the curator's own tags, writes it as a fresh table and returns it."""
+    t = Tables(spark, root)
+    rows = build_genre_vocabulary(t.artist_tags, t.tag_overrides, manual=t.read("manual_tags"))
+    path = write_version(rows, job_folder(spark, "genre_tags"))
+    return spark.read.schema("tag string, source int, active boolean").parquet(path)
+
+
 def run_flag_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     """Writes the artist table with the recomputed flag as a new version; returns its key columns."""
     t = Tables(spark, root)

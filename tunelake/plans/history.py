@@ -37,13 +37,12 @@ def conform_history(history: DataFrame) -> DataFrame:
 def store_conformed_history(history: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> str:
     """Write conformed plays partitioned by month; untimed rows land in the NULL-month partition.
 
-    Plays are stored in load order, so each input split already covers few
-    months: writing without a shuffle keeps a hot month spread over many
-    tasks, and capped file sizes keep each file bounded.
+    Rows are brought together by month first, so a task opens few files; a
+    hot month is split over several tasks.
     """
     conformed = conform_history(history)
     (
-        conformed.write.mode("errorifexists")
+        conformed.hint("rebalance", "month").write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("month")
         .parquet(path)
@@ -155,16 +154,12 @@ def history_quality_report(history: DataFrame, artist: DataFrame, track_details:
     ua = unresearched_artists(history, artist).agg(F.count(F.lit(1)).alias("unresearched_artists"))
     ut = unresearched_tracks(history, track_details).agg(F.count(F.lit(1)).alias("unresearched_tracks"))
 
-    def metric(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("metric"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("value"))
+    def metrics(df: DataFrame) -> DataFrame:
+        """The columns of a one-row table as rows."""
+        value = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("value")
+        return df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), value(name)) for name in df.columns])))
 
-    names = ["rows", "distinct_rows", "repeated_rows", "untimed_rows", "missing_artist_id", "missing_track_id"]
-    out = metric(counts, names[0])
-    for name in names[1:]:
-        out = out.unionByName(metric(counts, name))
-    return out.unionByName(metric(ua, "unresearched_artists")).unionByName(metric(ut, "unresearched_tracks")).unionByName(
-        metric(counts, "tied_times")
-    )
+    return metrics(counts).unionByName(metrics(ua)).unionByName(metrics(ut))
 
 
 # ---------------------------------------------------------------------------

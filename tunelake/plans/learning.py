@@ -5,15 +5,15 @@ artist row is scored.  An artist's features are the tags of the tag rows it
 carries (equal non-NULL id or equal non-NULL name), lower-cased, plus the
 words of those tags, as a sparse bag of terms.  The model is a logistic
 regression trained with Spark MLlib, whose gradient steps are distributed
-aggregations; the term vocabulary is capped by ``vocab_size`` and a minimum
-document frequency, so what reaches the driver is bounded.
+aggregations.  Terms are hashed to features, so rare terms count too and no
+vocabulary is kept; what reaches the driver is one weight per feature.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tunelake.sources.tables import Tables
 def artist_terms(artist: DataFrame, artist_tags: DataFrame) -> DataFrame:
     """``id, terms``: the distinct lower-cased tags and tag words each artist row carries."""
     members = memberships(artist_tags).withColumn("tag", F.lower(F.trim("tag")))
-    by_id = artist.filter(F.col("artist_mbid").isNotNull()).select("id", F.lit(0).alias("kind"), F.col("artist_mbid").alias("key"))
+    by_id = artist.filter(F.col("artist_mbid") != "").select("id", F.lit(0).alias("kind"), F.col("artist_mbid").alias("key"))
     by_name = artist.filter(F.col("artist_name").isNotNull()).select("id", F.lit(1).alias("kind"), F.col("artist_name").alias("key"))
     tags = by_id.unionByName(by_name).join(members, on=["kind", "key"]).select("id", "tag")
     words = tags.select("id", F.explode(F.split(F.regexp_replace(lower_ascii("tag"), r"[^a-z0-9]+", " "), " ")).alias("tag"))
@@ -37,24 +37,24 @@ def artist_terms(artist: DataFrame, artist_tags: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(vocab_size: int, min_df: float) -> Pipeline:
+def _pipeline(features: int) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=min_df, binary=True),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
 
 
 def fit_genre_model(
-    artist: DataFrame, artist_tags: DataFrame, vocab_size: int = 1 << 16, min_df: float = 2.0
+    artist: DataFrame, artist_tags: DataFrame, features: int = 1 << 18
 ) -> PipelineModel:
     """Fit the tag model on artists whose stored flag is set."""
     labelled = artist_terms(artist, artist_tags).join(
         artist.filter(F.col("is_metal").isNotNull()).select("id", F.col("is_metal").cast("double").alias("label")),
         on="id",
     )
-    return _pipeline(vocab_size, min_df).fit(labelled)
+    return _pipeline(features).fit(labelled)
 
 
 def score_artists(model: PipelineModel, artist: DataFrame, artist_tags: DataFrame) -> DataFrame:

@@ -109,6 +109,8 @@ TABLES: dict[str, T.StructType] = {
     "genre_tags": GENRE_TAGS,
     "artist_top_tracks": ARTIST_TOP_TRACKS,
     "api_landing": API_LANDING,
+    "tag_landing": API_LANDING,
     "play_log": PLAY_LOG,
     "tag_overrides": TAG_OVERRIDES,
+    "manual_tags": TAG_OVERRIDES,
 }

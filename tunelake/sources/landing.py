@@ -12,7 +12,7 @@ an ``error`` key) are not usable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.columns import empty_as_null, whole_number
@@ -55,9 +55,21 @@ def as_list(v: Column) -> Column:
     return F.coalesce(arr, single)
 
 
+def parse_json_text(text: Column | str) -> Column:
+    """The variant of a text that is one JSON value and nothing else, else NULL.
+
+    The parser ignores what follows a whole value, so the text is read as the
+    first of two array elements: anything after it breaks the array.  An object that
+    repeats a key has no single reading and is NULL too.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, 0))
+
+
 def parse_landing(landing: DataFrame) -> DataFrame:
     """Adds the parsed payload ``v``, ``request``, ``response`` and ``usable``."""
-    v = F.try_parse_json("payload")
+    v = parse_json_text("payload")
     parsed = landing.withColumn("v", v)
     response = node(F.col("v"), "$.response")
     has_error = node(F.col("v"), "$.response.error").isNotNull()
@@ -227,16 +239,21 @@ def validate_landing(landing: DataFrame) -> DataFrame:
     ``repeat``: an earlier row (by ``fetched_at``, then ``landing_id``) has the
     same method and byte-identical payload.
     """
-    parsed = landing.withColumn("v", F.try_parse_json("payload"))
+    parsed = landing.withColumn("v", parse_json_text("payload"))
     request_ok = is_object(node(F.col("v"), "$.request"))
     error = node(F.col("v"), "$.response.error")
-    first = Window.partitionBy("method", "payload").orderBy("fetched_at", "landing_id")
+    # The first row of each payload comes from a partial aggregate on its digest: no payload is sorted.
+    digest = F.sha2("payload", 256)
+    firsts = landing.groupBy("method", digest.alias("digest")).agg(
+        F.min(F.struct("fetched_at", "landing_id"))["landing_id"].alias("first_id")
+    )
+    parsed = parsed.withColumn("digest", digest).join(firsts, ["method", "digest"])
     flagged = parsed.select(
         "landing_id",
         "method",
         (F.col("v").isNull() | ~request_ok).alias("_bad"),
         error.alias("_err"),
-        (F.row_number().over(first) > 1).alias("_repeat"),
+        (F.col("landing_id") != F.col("first_id")).alias("_repeat"),
     )
     reason = (
         F.when(F.col("_bad"), F.lit("unparseable"))

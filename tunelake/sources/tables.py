@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty frame of ``schema`` when nothing has been written yet.
+
+    Any other failure to read is raised: a table that only looks empty would
+    be loaded again.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new table version at ``path`` (which must not exist yet)."""
     writer = df.write.mode("errorifexists")
@@ -70,8 +84,9 @@ def sql_source(spark: SparkSession, root: str, query: str, limit: int | None = N
     for name in schemas.TABLES:
         try:
             read_table(spark, root, name).createOrReplaceTempView(name)
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     out = spark.sql(query)
     return out.limit(limit) if limit is not None else out
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tunelake.sources.tables import read_or_empty
+
 
 def source_path(path: str) -> str:
     """A path a file stream source accepts for a table stored as one file or as a folder.
@@ -34,19 +35,13 @@ def batches_before(spark: SparkSession, path: str, schema: T.StructType, batch_i
     attempt, and overwriting its folder makes the replay harmless.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    df = read_or_empty(spark, path, full)
     return df.filter(df["batch"] < batch_id).select(*[f.name for f in schema.fields])
 
 
 def all_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, path, full).select(*[f.name for f in schema.fields])
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:

@@ -40,7 +40,7 @@ def stream_play_log(
     lines = read_stream(spark, log_path, schemas.PLAY_LOG, files_per_batch)
     parsed = parse_play_log(lines).select(*STREAM_COLUMNS)
     run_until_caught_up(parsed.writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.parquet(out).select(*STREAM_COLUMNS)
+    return spark.read.schema(parsed.schema).parquet(out).select(*STREAM_COLUMNS)
 
 
 def run_stream_play_log(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tunelake import schemas
 from tunelake.functions.columns import epoch_month
 from tunelake.plans.enrichment import enrich, enriched_log_lines
-from tunelake.plans.loads import not_yet_stored
+from tunelake.plans.loads import in_same_months, not_yet_stored
 from tunelake.schemas import PLAY_COLUMNS
 from tunelake.session import cut_lineage, job_folder, use_utc
 from tunelake.sources.landing import landed_plays
@@ -45,16 +45,9 @@ def stream_play_pages(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         landed = cut_lineage(landed_plays(batch).distinct())
-        bounds = landed.agg(F.min("time_utc"), F.max("time_utc")).first()
-        if bounds is None or bounds[0] is None:
-            new = landed
-        else:
-            lo, hi = int(bounds[0]), int(bounds[1])
-            known = stored.select(*PLAY_COLUMNS).unionByName(
-                batches_before(spark, history_out, schemas.TRACK_HISTORY, batch_id)
-            )
-            known = known.filter((F.col("time_utc") >= lo) & (F.col("time_utc") <= hi))
-            new = not_yet_stored(landed, known)
+        earlier = batches_before(spark, history_out, schemas.TRACK_HISTORY, batch_id)
+        known = stored.select(*PLAY_COLUMNS).unionByName(earlier).filter(in_same_months(landed))
+        new = not_yet_stored(landed, known)
         target = f"{history_out}/batch={batch_id}"
         new.write.mode("overwrite").parquet(target)
         appended = spark.read.schema(schemas.TRACK_HISTORY).parquet(target)
@@ -89,11 +82,12 @@ def stream_plays_by_month(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).distinct()
         rows = cut_lineage(rows.withColumn("month", epoch_month("time_utc")))
-        months = rows.select("month").distinct()
-        earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).join(months, on="month", how="left_semi")
+        # The batch's months, bounded by the calendar, prune the partitions of the stored rows.
+        months = [row.month for row in rows.select("month").distinct().collect()]
+        earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).filter(F.col("month").isin(months))
         cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ["month", *PLAY_COLUMNS]]
         new = rows.alias("r").join(earlier.alias("e"), cond, "left_anti").select("r.*")
-        new.write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
+        new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
         fresh = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_out}/batch={batch_id}")
         increments = fresh.groupBy("month").agg(F.count(F.lit(1)).alias("plays"))
         increments.write.mode("overwrite").parquet(f"{counts_out}/batch={batch_id}")
