@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.operators.plays import distinct_plays, with_month
 from tunelake.plans.loads import load_plays, new_plays, stored_history
 from tunelake.sources.tables import Tables
-from tunelake.streaming.artists import artist_dimension_rows, latest_per_request, stream_artist_metadata
+from tunelake.streaming.artists import artist_dimension_rows, compact_artist_dimension, latest_per_request, stream_artist_metadata
 from tunelake.streaming.plays import stream_play_pages, stream_plays_by_month
 
 
@@ -82,3 +82,21 @@ def test_stream_artist_dimension_keeps_latest_landing(spark, data_root):
     got = stream_artist_metadata(spark, src, f"{work}/dim", f"{work}/ckpt", files_per_batch=1)
     want = latest_per_request(artist_dimension_rows(t.api_landing)).drop("fetched_at")
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_compacted_artist_dimension_takes_later_batches(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="stream-artists-")
+    src = f"{work}/landing.parquet"
+    early = F.col("landing_id") % 3 > 0
+    t.api_landing.filter(early).repartition(3, "landing_id").write.parquet(src)
+    args = (spark, src, f"{work}/dim", f"{work}/ckpt")
+    streamed = _rows(stream_artist_metadata(*args, files_per_batch=1, compact_every=2))
+    assert _rows(compact_artist_dimension(spark, f"{work}/dim")) == streamed
+    versions = sorted(os.listdir(f"{work}/dim-versions"))
+    assert _rows(compact_artist_dimension(spark, f"{work}/dim")) == streamed
+    assert sorted(os.listdir(f"{work}/dim-versions")) == versions != []
+    t.api_landing.filter(~early).write.mode("append").parquet(src)
+    got = stream_artist_metadata(*args)
+    want = latest_per_request(artist_dimension_rows(t.api_landing)).select(*got.columns)
+    assert _rows(got) == _rows(want)

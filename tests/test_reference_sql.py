@@ -9,7 +9,7 @@ from tunelake.catalog import JOBS
 from tunelake.plans import has_reference_sql, reference_sql
 
 #: Jobs that promise the order of their rows.
-ORDERED = {"latest_plays", "plays_with_artist", "top_artists_by_hours", "artist_tracks_by_hours", "top_artists_by_plays", "available_years"}
+ORDERED = {"latest_plays", "plays_with_artist", "top_artists_by_hours", "artist_tracks_by_hours", "top_artists_by_plays", "available_years", "recommend_unheard_artists"}
 CHECKED = sorted(name for name in JOBS if has_reference_sql(name))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, enrichment, files, genre, history, ingest, learning, loads, lookups, similar
+from tunelake.plans import analyses, enrichment, files, genre, history, ingest, learning, listening, loads, lookups, similar
 from tunelake.streaming import artists as stream_artists
 from tunelake.streaming import logs as stream_logs
 from tunelake.streaming import plays as stream_plays
@@ -91,6 +91,8 @@ JOBS: dict[str, Job] = {
     "genre_vocabulary_manual_rows": genre.run_genre_vocabulary_manual_rows,
     "load_similar_tags": lookups.run_load_similar_tags,
     "load_artist_top_tracks": lookups.run_load_artist_top_tracks,
+    "listening_sessions": listening.run_listening_sessions,
+    "recommend_unheard_artists": listening.run_recommend_unheard_artists,
     "learn_genre_flag": learning.run_learn_genre_flag,
     "stream_play_pages": stream_plays.run_stream_play_pages,
     "stream_plays_by_month": stream_plays.run_stream_plays_by_month,

@@ -21,19 +21,23 @@ from tunelake.schemas import PLAY_COLUMNS
 NEWEST_ORDER = ("created_date", "id")
 
 
-def timed_plays(history: DataFrame) -> DataFrame:
-    """Plays that have a time (drops "now playing" rows); repeats kept."""
-    return history.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS)
+def timed_plays(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Plays that have a time (drops "now playing" rows); repeats kept.
+
+    ``by`` names columns to keep beside the play columns, such as a listener
+    of a shared history.
+    """
+    return history.filter(F.col("time_utc").isNotNull()).select(*by, *PLAY_COLUMNS)
 
 
-def distinct_plays(history: DataFrame) -> DataFrame:
-    """Distinct timed plays: rows equal in all seven columns (NULLs equal) count once.
+def distinct_plays(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct timed plays: rows equal in all seven columns (NULLs equal) and in ``by`` count once.
 
     The aggregation runs map-side first, so repeats are removed before the
     shuffle; the shuffle hashes all seven columns, so a hot artist or time does
     not concentrate rows on one task.
     """
-    return timed_plays(history).distinct()
+    return timed_plays(history, by).distinct()
 
 
 def chronological(descending: bool = False) -> list[Column]:

@@ -8,6 +8,10 @@ rows whose landing beats the current one for that key; the current
 dimension is the latest row per key over all batch folders, so a late,
 older landing never replaces a newer one and a replayed batch rewrites the
 same folder.
+
+Now and then the batches are compacted: the dimension so far is written as
+one table version beside them, named for the last batch it holds.  Readers
+take the newest version and the batches after it.
 """
 
 from __future__ import annotations
@@ -19,8 +23,8 @@ from pyspark.sql import types as T
 from tunelake import schemas
 from tunelake.session import job_folder, use_utc
 from tunelake.sources.landing import count_named, large_image, leaf_id, leaf_number, leaf_text, usable_landings
-from tunelake.sources.tables import table_path
-from tunelake.streaming.common import all_batches, batches_before, read_stream, run_until_caught_up
+from tunelake.sources.tables import read_or_empty, table_path, write_version
+from tunelake.streaming.common import batch_numbers, batches_between, read_stream, run_until_caught_up
 
 KEY = ["artist_mbid", "artist_name"]
 DIMENSION = T.StructType(
@@ -65,14 +69,62 @@ def latest_per_request(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best).select(*KEY, "_b.*")
 
 
+VERSIONED = T.StructType([*DIMENSION.fields, T.StructField("through", T.LongType(), True)])
+
+
+def _versions(out: str) -> str:
+    return f"{out.rstrip('/')}-versions"
+
+
+def _last_version(spark: SparkSession, out: str) -> int:
+    """The last batch that the newest version holds; -1 without a version."""
+    last = read_or_empty(spark, _versions(out), VERSIONED).agg(F.max("through")).first()[0]
+    return -1 if last is None else last
+
+
+def dimension_rows(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The newest version and the batches after it, up to the batch ``before``."""
+    last = _last_version(spark, out)
+    columns = DIMENSION.fieldNames()
+    version = read_or_empty(spark, _versions(out), VERSIONED).filter(F.col("through") == last).select(*columns)
+    return version.unionByName(batches_between(spark, out, DIMENSION, last, before))
+
+
+def compact_artist_dimension(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Write the dimension at ``out`` as one table version, the latest row per request key, and return it.
+
+    ``before`` leaves out that batch and later ones.  Batches streamed
+    afterwards merge into the version.  Without new batches nothing is
+    written.  The batch folders stay; they may be archived once no reader
+    uses an older version.
+    """
+    batches = batch_numbers(spark, out, DIMENSION)
+    newest = (batches if before is None else batches.filter(F.col("batch") < before)).agg(F.max("batch")).first()[0]
+    if newest is not None and newest > _last_version(spark, out):
+        rows = latest_per_request(dimension_rows(spark, out, newest + 1))
+        write_version(rows, f"{_versions(out)}/through={newest}")
+    return current_dimension(spark, out)
+
+
 def stream_artist_metadata(
-    spark: SparkSession, landing_path: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_path: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
-    """Merge usable artist lookups into the dimension at ``out`` as they arrive; return the dimension."""
+    """Merge usable artist lookups into the dimension at ``out`` as they arrive; return the dimension.
+
+    Every ``compact_every`` batches the ones before are compacted, so a batch
+    reads one version and a bounded number of batch folders.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_artist_dimension(spark, out, before=batch_id)
         incoming = latest_per_request(artist_dimension_rows(batch))
-        current = latest_per_request(batches_before(spark, out, DIMENSION, batch_id))
+        current = latest_per_request(dimension_rows(spark, out, batch_id))
         cond = [F.col(f"i.{k}").eqNullSafe(F.col(f"c.{k}")) for k in KEY]
         newer = (F.col("c.fetched_at").isNull()) | (
             F.struct(F.col("i.fetched_at"), F.col("i.landing_id")) > F.struct(F.col("c.fetched_at"), F.col("c.landing_id"))
@@ -86,7 +138,7 @@ def stream_artist_metadata(
 
 
 def current_dimension(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_request(all_batches(spark, out, DIMENSION)).select(*OUTPUT)
+    return latest_per_request(dimension_rows(spark, out)).select(*OUTPUT)
 
 
 def run_stream_artist_metadata(spark: SparkSession, root: str) -> DataFrame:

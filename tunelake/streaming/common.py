@@ -28,20 +28,36 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(source_path(path))
 
 
+def _with_numbers(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path/batch=<n>`` with the number of their batch."""
+    return read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType(), True)]))
+
+
+def batch_numbers(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The number of every batch that has rows, as ``batch``."""
+    return _with_numbers(spark, path, schema).select("batch").distinct()
+
+
+def batches_between(spark: SparkSession, path: str, schema: T.StructType, after: int, before: int | None = None) -> DataFrame:
+    """Rows of the micro-batches after one batch and before another; other batches' folders are not read."""
+    df = _with_numbers(spark, path, schema)
+    df = df.filter(df["batch"] > after)
+    if before is not None:
+        df = df.filter(df["batch"] < before)
+    return df.select(*schema.fieldNames())
+
+
 def batches_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written under ``path/batch=<n>`` by earlier micro-batches (``n < batch_id``).
 
     A replayed batch therefore never sees its own earlier, uncommitted
     attempt, and overwriting its folder makes the replay harmless.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    df = read_or_empty(spark, path, full)
-    return df.filter(df["batch"] < batch_id).select(*[f.name for f in schema.fields])
+    return batches_between(spark, path, schema, -1, batch_id)
 
 
 def all_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-    return read_or_empty(spark, path, full).select(*[f.name for f in schema.fields])
+    return _with_numbers(spark, path, schema).select(*schema.fieldNames())
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
