@@ -6,7 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tunelake.operators.plays import distinct_plays, with_month
-from tunelake.plans.loads import load_plays, new_plays, stored_history
+from tunelake.plans.loads import load_plays, new_plays, refresh_artist_metadata, refresh_track_metadata
+from tunelake.plans.loads import stored_history, update_listening_store
 from tunelake.sources.tables import Tables
 from tunelake.streaming.artists import artist_dimension_rows, compact_artist_dimension, latest_per_request, stream_artist_metadata
 from tunelake.streaming.plays import stream_play_pages, stream_plays_by_month
@@ -100,3 +101,31 @@ def test_compacted_artist_dimension_takes_later_batches(spark, data_root):
     got = stream_artist_metadata(*args)
     want = latest_per_request(artist_dimension_rows(t.api_landing)).select(*got.columns)
     assert _rows(got) == _rows(want)
+
+
+def test_an_update_adds_plays_and_their_metadata_once(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    out = tempfile.mkdtemp(prefix="store-")
+    gained = {r.table_name: r.rows_added for r in update_listening_store(spark, t, t.api_landing, f"{out}/1").collect()}
+    plays = new_plays(t.api_landing, t.track_history, incremental=True)
+    history = t.track_history.unionByName(plays)
+    artists = refresh_artist_metadata(
+        spark, history, t.artist, t.artist_tags, t.similar_artists, t.api_landing, f"{out}/artists"
+    ).collect()
+    tracks = refresh_track_metadata(spark, history, t.track_details, t.api_landing, f"{out}/tracks")
+    assert gained == {
+        "track_history": plays.count(),
+        "artist": len(artists),
+        "artist_tags": sum(r.n_tags for r in artists),
+        "similar_artists": sum(r.n_similar for r in artists),
+        "track_details": tracks.count(),
+    }
+    assert gained["artist"] and gained["track_details"]
+    store = Tables(spark, f"{out}/1")
+    for name in ("artist", "artist_tags", "similar_artists", "track_details"):
+        table = store.read(name)
+        assert table.select("id").distinct().count() == table.count()
+        assert table.filter("created_date is null").count() == 0
+    assert spark.read.text(f"{out}/1/enriched_log").count() == gained["track_history"]
+    again = update_listening_store(spark, store, t.api_landing, f"{out}/2")
+    assert {r.rows_added for r in again.collect()} == {0}

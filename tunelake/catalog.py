@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "initial_play_load": loads.run_initial_play_load,
     "refresh_artist_metadata": loads.run_refresh_artist_metadata,
     "refresh_track_metadata": loads.run_refresh_track_metadata,
+    "update_listening_store": loads.run_update_listening_store,
     "plays_with_month_totals": analyses.run_plays_with_month_totals,
     "values_heard_by_month": analyses.run_values_heard_by_month,
     "query_tables_by_sql": analyses.run_query_tables_by_sql,
