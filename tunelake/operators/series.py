@@ -17,21 +17,24 @@ def fill_months(
     series: DataFrame,
     fill: Mapping[str, object] | None = None,
     month: str = "month",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Every month from the first to the last month of ``series``, which has one row per month.
 
+    With ``by``, each value of those columns has a series of its own.
+
     Each row is followed by the empty months before the next one, so the
     series is computed once.  Missing months get ``fill`` values (counts are
     0, sums stay NULL).  An empty series gives no rows.
     """
-    following = F.lead(month).over(Window.partitionBy(F.lit(1)).orderBy(month))
+    following = F.lead(month).over(Window.partitionBy(*(by or [F.lit(1)])).orderBy(month))
     last = F.coalesce(F.add_months(following, -1), F.col(month))
     spread = series.withColumn("_months", F.sequence(month, last, F.expr("INTERVAL 1 MONTH"))).select(
         "*", F.explode("_months").alias("_each")
     )
     own = F.col("_each") == F.col(month)
-    values = [F.when(own, F.col(c)).alias(c) for c in series.columns if c != month]
-    out = spread.select(F.col("_each").alias(month), *values)
+    values = [F.when(own, F.col(c)).alias(c) for c in series.columns if c != month and c not in by]
+    out = spread.select(*by, F.col("_each").alias(month), *values)
     if fill:
         out = out.fillna(dict(fill))
     return out

@@ -6,10 +6,15 @@ needed the plays are first aggregated to the grain the answer needs (month,
 artist id, track id), and only those small rows are joined to the reduced
 dimensions; summing ``count x duration`` afterwards equals summing every
 play's duration.
+
+``by`` names columns of a shared history, such as a listener.  Each of their
+values then has a result of its own, the same as from its plays alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,91 +75,93 @@ def latest_year(history: DataFrame) -> int | None:
 # Monthly series
 
 
-def plays_by_month(history: DataFrame) -> DataFrame:
+def plays_by_month(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays per UTC month, every month from the first to the last play, empty months 0."""
-    counts = with_month(distinct_plays(history)).groupBy("month").agg(F.count(F.lit(1)).alias("plays"))
-    return fill_months(counts, {"plays": 0}).select("month", "plays")
+    counts = with_month(distinct_plays(history, by)).groupBy(*by, "month").agg(F.count(F.lit(1)).alias("plays"))
+    return fill_months(counts, {"plays": 0}, by=by).select(*by, "month", "plays")
 
 
-def _flag_counts(history: DataFrame, artist: DataFrame) -> DataFrame:
+def _flag_counts(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays per (month, artist id) with that id's stored genre flag."""
-    per_artist = with_month(distinct_plays(history)).groupBy("month", "artist_mbid").agg(F.count(F.lit(1)).alias("n"))
+    per_artist = with_month(distinct_plays(history, by)).groupBy(*by, "month", "artist_mbid").agg(F.count(F.lit(1)).alias("n"))
     return with_genre_flag(per_artist, artist)
 
 
-def genre_share_by_month(history: DataFrame, artist: DataFrame) -> DataFrame:
+def genre_share_by_month(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Percentage of a month's plays by genre-flagged artists; unflagged plays count in the total."""
-    rows = _flag_counts(history, artist)
-    monthly = rows.groupBy("month").agg(
+    rows = _flag_counts(history, artist, by)
+    monthly = rows.groupBy(*by, "month").agg(
         F.sum(F.when(F.col("is_metal"), F.col("n")).otherwise(F.lit(0))).alias("genre"),
         F.sum("n").alias("total"),
     )
-    filled = fill_months(monthly)
-    return filled.select("month", percent_of_total(F.col("genre"), F.col("total")).alias("share_pct"))
+    filled = fill_months(monthly, by=by)
+    return filled.select(*by, "month", percent_of_total(F.col("genre"), F.col("total")).alias("share_pct"))
 
 
-def genre_plays_by_month(history: DataFrame, artist: DataFrame) -> DataFrame:
+def genre_plays_by_month(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays per month by genre-flagged (``genre``) and other flagged (``other``) artists."""
-    rows = _flag_counts(history, artist)
-    monthly = rows.groupBy("month").agg(
+    rows = _flag_counts(history, artist, by)
+    monthly = rows.groupBy(*by, "month").agg(
         F.sum(F.when(F.col("is_metal"), F.col("n")).otherwise(F.lit(0))).alias("genre"),
         F.sum(F.when(~F.col("is_metal"), F.col("n")).otherwise(F.lit(0))).alias("other"),
     )
-    return fill_months(monthly, {"genre": 0, "other": 0}).select("month", "genre", "other")
+    return fill_months(monthly, {"genre": 0, "other": 0}, by=by).select(*by, "month", "genre", "other")
 
 
-def _artist_flag_counts(history: DataFrame, artist: DataFrame) -> DataFrame:
-    monthly_artists = with_month(distinct_plays(history)).select("month", "artist_mbid").distinct()
+def _artist_flag_counts(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    monthly_artists = with_month(distinct_plays(history, by)).select(*by, "month", "artist_mbid").distinct()
     flagged = with_genre_flag(monthly_artists, artist)
-    return flagged.groupBy("month").agg(
+    return flagged.groupBy(*by, "month").agg(
         F.count_if(F.col("is_metal")).alias("genre"),
         F.count_if(~F.col("is_metal")).alias("other"),
     )
 
 
-def genre_artists_by_month(history: DataFrame, artist: DataFrame) -> DataFrame:
+def genre_artists_by_month(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct artist ids heard per month, split by the stored genre flag."""
-    return fill_months(_artist_flag_counts(history, artist), {"genre": 0, "other": 0}).select("month", "genre", "other")
+    return fill_months(_artist_flag_counts(history, artist, by), {"genre": 0, "other": 0}, by=by).select(*by, "month", "genre", "other")
 
 
-def genre_artists_pct_by_month(history: DataFrame, artist: DataFrame) -> DataFrame:
+def genre_artists_pct_by_month(history: DataFrame, artist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct genre and other artists as percentages of the month's flagged artists."""
-    counts = genre_artists_by_month(history, artist)
+    counts = genre_artists_by_month(history, artist, by)
     total = F.col("genre") + F.col("other")
     return counts.select(
+        *by,
         "month",
         percent_of_total(F.col("genre"), total).alias("genre_pct"),
         percent_of_total(F.col("other"), total).alias("other_pct"),
     )
 
 
-def _genre_durations(history: DataFrame, artist: DataFrame, track_details: DataFrame) -> DataFrame:
+def _genre_durations(history: DataFrame, artist: DataFrame, track_details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Summed milliseconds per month of plays flagged true (``g``) and false (``o``)."""
-    grain = with_month(distinct_plays(history)).groupBy("month", "artist_mbid", "track_mbid").agg(
+    grain = with_month(distinct_plays(history, by)).groupBy(*by, "month", "artist_mbid", "track_mbid").agg(
         F.count(F.lit(1)).alias("n")
     )
     rows = with_genre_flag(with_duration(grain, track_details), artist)
     ms = F.col("n") * F.col("duration")
-    monthly = rows.groupBy("month").agg(
+    monthly = rows.groupBy(*by, "month").agg(
         F.sum(F.when(F.col("is_metal"), ms)).alias("g"),
         F.sum(F.when(~F.col("is_metal"), ms)).alias("o"),
     )
-    return fill_months(monthly)
+    return fill_months(monthly, by=by)
 
 
-def genre_hours_by_month(history: DataFrame, artist: DataFrame, track_details: DataFrame) -> DataFrame:
+def genre_hours_by_month(history: DataFrame, artist: DataFrame, track_details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Listening hours per month of genre-flagged and other artists; NULL without durations."""
-    sums = _genre_durations(history, artist, track_details)
-    return sums.select("month", ms_to_hours("g").alias("genre"), ms_to_hours("o").alias("other"))
+    sums = _genre_durations(history, artist, track_details, by)
+    return sums.select(*by, "month", ms_to_hours("g").alias("genre"), ms_to_hours("o").alias("other"))
 
 
-def genre_duration_pct_by_month(history: DataFrame, artist: DataFrame, track_details: DataFrame) -> DataFrame:
+def genre_duration_pct_by_month(history: DataFrame, artist: DataFrame, track_details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Genre and other listening time as percentages of the month's flagged listening time."""
-    sums = _genre_durations(history, artist, track_details)
+    sums = _genre_durations(history, artist, track_details, by)
     total = F.when(
         F.col("g").isNull() & F.col("o").isNull(), F.lit(None).cast("bigint")
     ).otherwise(F.coalesce("g", F.lit(0)) + F.coalesce("o", F.lit(0)))
     return sums.select(
+        *by,
         "month",
         percent_of_total(F.col("g"), total).alias("genre_pct"),
         percent_of_total(F.col("o"), total).alias("other_pct"),
@@ -168,29 +175,31 @@ def genre_hours_by_month_from_tags(
     track_details: DataFrame,
     tag_overrides: DataFrame,
     keyword: str = "metal",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Genre hours per month with the flag derived from artist tags instead of the stored flag."""
     from tunelake.plans.genre import flag_genre_artists
 
     flagged = flag_genre_artists(artist, artist_tags, tag_overrides, keyword)
-    return genre_hours_by_month(history, flagged, track_details)
+    return genre_hours_by_month(history, flagged, track_details, by)
 
 
-def monthly_listening_report(history: DataFrame, artist: DataFrame, track_details: DataFrame) -> DataFrame:
+def monthly_listening_report(history: DataFrame, artist: DataFrame, track_details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per month: plays, hours, distinct artist ids and the genre share of plays."""
-    grain = with_month(distinct_plays(history)).groupBy("month", "artist_mbid", "track_mbid").agg(
+    grain = with_month(distinct_plays(history, by)).groupBy(*by, "month", "artist_mbid", "track_mbid").agg(
         F.count(F.lit(1)).alias("n")
     )
     rows = with_genre_flag(with_duration(grain, track_details), artist)
     known_artist = F.when(F.col("artist_mbid") != "", F.col("artist_mbid"))
-    monthly = rows.groupBy("month").agg(
+    monthly = rows.groupBy(*by, "month").agg(
         F.sum("n").alias("plays"),
         F.sum(F.col("n") * F.col("duration")).alias("ms"),
         F.count_distinct(known_artist).alias("artists"),
         F.sum(F.when(F.col("is_metal"), F.col("n")).otherwise(F.lit(0))).alias("genre"),
     )
-    filled = fill_months(monthly, {"plays": 0, "artists": 0})
+    filled = fill_months(monthly, {"plays": 0, "artists": 0}, by=by)
     return filled.select(
+        *by,
         "month",
         "plays",
         ms_to_hours("ms").alias("hours"),
@@ -302,60 +311,60 @@ def artist_transitions(history: DataFrame) -> DataFrame:
 # Years and rankings
 
 
-def available_years(history: DataFrame) -> DataFrame:
+def available_years(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """UTC years that have plays, newest first."""
-    return with_year(timed_plays(history)).select("yr").distinct().orderBy(F.col("yr").desc())
+    return with_year(timed_plays(history, by)).select(*by, "yr").distinct().orderBy(*by, F.col("yr").desc())
 
 
-def _plays_in_year(history: DataFrame, year: int) -> DataFrame:
+def _plays_in_year(history: DataFrame, year: int, by: Sequence[str] = ()) -> DataFrame:
     start, end = year_start_epoch(year), year_start_epoch(year + 1)
     # A range on the raw column reaches the Parquet scan as a pushed filter.
     in_year = history.filter((F.col("time_utc") >= start) & (F.col("time_utc") < end))
-    return distinct_plays(in_year)
+    return distinct_plays(in_year, by)
 
 
-def top_artists_by_plays(history: DataFrame, artist: DataFrame, year: int) -> DataFrame:
+def top_artists_by_plays(history: DataFrame, artist: DataFrame, year: int, by: Sequence[str] = ()) -> DataFrame:
     """A year's artist names by plays, with the image of the newest artist row of that name."""
     counts = (
-        _plays_in_year(history, year)
+        _plays_in_year(history, year, by)
         .filter(F.col("artist_name").isNotNull())
-        .groupBy("artist_name")
+        .groupBy(*by, "artist_name")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     images = newest_artist_by_name(artist, ["image"])
     return (
         counts.join(images, on="artist_name", how="left")
-        .select("artist_name", F.col("image").alias("url"), "plays")
-        .orderBy(F.col("plays").desc(), F.col("artist_name"))
+        .select(*by, "artist_name", F.col("image").alias("url"), "plays")
+        .orderBy(*by, F.col("plays").desc(), F.col("artist_name"))
     )
 
 
-def top_artists_by_hours(history: DataFrame, track_details: DataFrame, year: int) -> DataFrame:
+def top_artists_by_hours(history: DataFrame, track_details: DataFrame, year: int, by: Sequence[str] = ()) -> DataFrame:
     """A year's artist names by listening hours; NULL hours last."""
     grain = (
-        _plays_in_year(history, year)
+        _plays_in_year(history, year, by)
         .filter(F.col("artist_name").isNotNull())
-        .groupBy("artist_name", "track_mbid")
+        .groupBy(*by, "artist_name", "track_mbid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_artist = with_duration(grain, track_details).groupBy("artist_name").agg(
+    per_artist = with_duration(grain, track_details).groupBy(*by, "artist_name").agg(
         F.sum(F.col("n") * F.col("duration")).alias("ms")
     )
-    return per_artist.select("artist_name", ms_to_hours("ms").alias("hours")).orderBy(
-        F.col("hours").desc_nulls_last(), F.col("artist_name")
+    return per_artist.select(*by, "artist_name", ms_to_hours("ms").alias("hours")).orderBy(
+        *by, F.col("hours").desc_nulls_last(), F.col("artist_name")
     )
 
 
-def top_artists_every_year(history: DataFrame, k: int = 10) -> DataFrame:
+def top_artists_every_year(history: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """For every year, the ``k`` most played artist names, ranked from 1."""
     counts = (
-        with_year(distinct_plays(history))
+        with_year(distinct_plays(history, by))
         .filter(F.col("artist_name").isNotNull())
-        .groupBy("yr", "artist_name")
+        .groupBy(*by, "yr", "artist_name")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    top = top_per_group(counts, ["yr"], "plays", ["artist_name"], k)
-    return top.select("yr", F.col("rank").cast("int").alias("rank"), "artist_name", "plays").orderBy("yr", "rank")
+    top = top_per_group(counts, [*by, "yr"], "plays", ["artist_name"], k)
+    return top.select(*by, "yr", F.col("rank").cast("int").alias("rank"), "artist_name", "plays").orderBy(*by, "yr", "rank")
 
 
 def top_track_by_month(history: DataFrame, n: int = 1) -> DataFrame:
@@ -380,12 +389,12 @@ def top_track_by_month(history: DataFrame, n: int = 1) -> DataFrame:
     )
 
 
-def artist_listening_summary(history: DataFrame, track_details: DataFrame) -> DataFrame:
+def artist_listening_summary(history: DataFrame, track_details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per artist name: plays, hours, distinct track names, first and last play, active months."""
     grain = (
-        with_month(distinct_plays(history))
+        with_month(distinct_plays(history, by))
         .filter(F.col("artist_name").isNotNull())
-        .groupBy("artist_name", "track_mbid", "track_name", "month")
+        .groupBy(*by, "artist_name", "track_mbid", "track_name", "month")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("time_utc").alias("t0"),
@@ -393,7 +402,7 @@ def artist_listening_summary(history: DataFrame, track_details: DataFrame) -> Da
         )
     )
     rows = with_duration(grain, track_details)
-    return rows.groupBy("artist_name").agg(
+    return rows.groupBy(*by, "artist_name").agg(
         F.sum("n").alias("plays"),
         ms_to_hours(F.sum(F.col("n") * F.col("duration"))).alias("hours"),
         F.count_distinct("track_name").alias("tracks"),
