@@ -18,6 +18,8 @@ RUNS = {
     "genre_hours_by_month": lambda t, h, by: analyses.genre_hours_by_month(h, t.artist, t.track_details, by),
     "genre_duration_pct_by_month": lambda t, h, by: analyses.genre_duration_pct_by_month(h, t.artist, t.track_details, by),
     "monthly_listening_report": lambda t, h, by: analyses.monthly_listening_report(h, t.artist, t.track_details, by),
+    "tag_plays_by_month": lambda t, h, by: analyses.tag_plays_by_month(h, t.artist_tags, by),
+    "top_track_by_month": lambda t, h, by: analyses.top_track_by_month(h, 2, by),
     "available_years": lambda t, h, by: analyses.available_years(h, by),
     "top_artists_by_plays": lambda t, h, by: analyses.top_artists_by_plays(h, t.artist, YEAR, by),
     "top_artists_by_hours": lambda t, h, by: analyses.top_artists_by_hours(h, t.track_details, YEAR, by),

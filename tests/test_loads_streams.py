@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tunelake.operators.plays import distinct_plays, with_month
 from tunelake.plans.loads import load_plays, new_plays, refresh_artist_metadata, refresh_track_metadata
 from tunelake.plans.loads import stored_history, update_listening_store
+from tunelake.plans.enrichment import play_log_lines, read_log, write_log
+from tunelake.sources.logs import parse_play_log
 from tunelake.sources.tables import Tables
 from tunelake.streaming.artists import artist_dimension_rows, compact_artist_dimension, latest_per_request, stream_artist_metadata
+from tunelake.streaming.logs import stream_play_log
 from tunelake.streaming.plays import stream_play_pages, stream_plays_by_month
 
 
@@ -129,3 +132,27 @@ def test_an_update_adds_plays_and_their_metadata_once(spark, data_root):
     assert spark.read.text(f"{out}/1/enriched_log").count() == gained["track_history"]
     again = update_listening_store(spark, store, t.api_landing, f"{out}/2")
     assert {r.rows_added for r in again.collect()} == {0}
+
+
+def test_a_restarted_log_stream_parses_each_line_once(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    work = tempfile.mkdtemp(prefix="stream-log-")
+    src = f"{work}/lines.parquet"
+    t.play_log.repartition(2).write.parquet(src)
+    args = (spark, src, f"{work}/parsed", f"{work}/ckpt")
+    got = stream_play_log(*args, files_per_batch=1)
+    want = _rows(parse_play_log(t.play_log).select(*got.columns))
+    assert _rows(got) == want and _rows(stream_play_log(*args)) == want
+    t.play_log.limit(5).write.mode("append").parquet(src)
+    assert stream_play_log(*args).count() == len(want) + 5
+
+
+def test_log_files_are_newest_first(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    path = write_log(play_log_lines(t.track_history, t.track_details), f"{tempfile.mkdtemp(prefix='log-')}/plays")
+    parts = sorted(name for name in os.listdir(path) if name.startswith("part-"))
+    times = []
+    for name in parts:
+        found = read_log(spark, f"{path}/{name}").select(F.regexp_extract("line", r"^\S+ \S+ time_utc=(\d+) ", 1).alias("t"))
+        times += [int(r.t) for r in found.collect() if r.t]
+    assert len(times) > 1000 and times == sorted(times, reverse=True)

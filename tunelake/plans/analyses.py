@@ -208,9 +208,9 @@ def monthly_listening_report(history: DataFrame, artist: DataFrame, track_detail
     )
 
 
-def tag_plays_by_month(history: DataFrame, artist_tags: DataFrame) -> DataFrame:
+def tag_plays_by_month(history: DataFrame, artist_tags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays per (month, tag) of the artist's tags; repeated tag rows count once."""
-    per_artist = with_month(distinct_plays(history)).groupBy("month", "artist_mbid").agg(F.count(F.lit(1)).alias("n"))
+    per_artist = with_month(distinct_plays(history, by)).groupBy(*by, "month", "artist_mbid").agg(F.count(F.lit(1)).alias("n"))
     tags = (
         artist_tags.filter(F.col("artist_mbid").isNotNull() & (F.col("artist_mbid") != "") & F.col("tag").isNotNull())
         .select("artist_mbid", "tag")
@@ -218,9 +218,9 @@ def tag_plays_by_month(history: DataFrame, artist_tags: DataFrame) -> DataFrame:
     )
     return (
         per_artist.join(tags, on="artist_mbid", how="inner")
-        .groupBy("month", "tag")
+        .groupBy(*by, "month", "tag")
         .agg(F.sum("n").alias("plays"))
-        .select("month", "tag", "plays")
+        .select(*by, "month", "tag", "plays")
     )
 
 
@@ -367,17 +367,20 @@ def top_artists_every_year(history: DataFrame, k: int = 10, by: Sequence[str] =
     return top.select(*by, "yr", F.col("rank").cast("int").alias("rank"), "artist_name", "plays").orderBy(*by, "yr", "rank")
 
 
-def top_track_by_month(history: DataFrame, n: int = 1) -> DataFrame:
+def top_track_by_month(history: DataFrame, n: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Each month's ``n`` most played (track, artist) name pairs with count and percentage."""
-    named = with_month(distinct_plays(history)).filter(
+    named = with_month(distinct_plays(history, by)).filter(
         F.col("track_name").isNotNull() & F.col("artist_name").isNotNull()
     )
-    counts = named.groupBy("month", "track_name", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
-    totals = counts.groupBy("month").agg(F.sum("plays").alias("_total"))
-    top = top_per_group(counts, ["month"], "plays", ["track_name", "artist_name"], n)
+    counts = named.groupBy(*by, "month", "track_name", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
+    totals = counts.groupBy(*by, "month").agg(F.sum("plays").alias("_total"))
+    totals = totals.withColumnsRenamed({c: f"_{c}" for c in [*by, "month"]})
+    top = top_per_group(counts, [*by, "month"], "plays", ["track_name", "artist_name"], n)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*by, "month"]]
     return (
-        top.join(totals, on="month", how="inner")
+        top.join(totals, same)
         .select(
+            *by,
             "month",
             F.col("rank").cast("int").alias("rank"),
             "track_name",
@@ -385,7 +388,7 @@ def top_track_by_month(history: DataFrame, n: int = 1) -> DataFrame:
             "plays",
             percent_of_total(F.col("plays"), F.col("_total")).alias("pct"),
         )
-        .orderBy("month", "rank")
+        .orderBy(*by, "month", "rank")
     )
 
 
