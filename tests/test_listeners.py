@@ -10,6 +10,12 @@ from tunelake.plans.listening import listener_year_review, listening_sessions
 from tunelake.sources.tables import Tables
 
 YEAR = 2015
+
+
+def _artist(tables):
+    return analyses.most_played_artist(tables.track_history)
+
+
 RUNS = {
     "plays_by_month": lambda t, h, by: analyses.plays_by_month(h, by),
     "genre_share_by_month": lambda t, h, by: analyses.genre_share_by_month(h, t.artist, by),
@@ -25,6 +31,15 @@ RUNS = {
     "top_artists_by_hours": lambda t, h, by: analyses.top_artists_by_hours(h, t.track_details, YEAR, by),
     "top_artists_every_year": lambda t, h, by: analyses.top_artists_every_year(h, 3, by),
     "artist_listening_summary": lambda t, h, by: analyses.artist_listening_summary(h, t.track_details, by),
+    "artist_plays_by_month": lambda t, h, by: analyses.artist_plays_by_month(h, _artist(t), by),
+    "artist_hours_by_month": lambda t, h, by: analyses.artist_hours_by_month(h, t.track_details, _artist(t), by),
+    "artist_tracks_by_plays": lambda t, h, by: analyses.artist_tracks_by_plays(h, t.track_details, _artist(t), by=by),
+    "artist_tracks_by_hours": lambda t, h, by: analyses.artist_tracks_by_hours(h, t.track_details, _artist(t), by=by),
+    "artists_played_after": lambda t, h, by: analyses.artists_played_after(h, _artist(t), by),
+    "artists_played_before": lambda t, h, by: analyses.artists_played_before(h, _artist(t), by),
+    "artist_transitions": lambda t, h, by: analyses.artist_transitions(h, by),
+    "latest_play_per_artist": lambda t, h, by: analyses.latest_play_per_artist(h, by),
+    "values_heard_by_month": lambda t, h, by: analyses.values_heard_by_month(h, by=by),
     "listening_sessions": lambda t, h, by: listening_sessions(h, by=by),
 }
 
@@ -32,12 +47,12 @@ RUNS = {
 @pytest.mark.parametrize("name", RUNS)
 def test_a_listener_has_the_rows_of_their_own_plays(spark, data_root, name):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    # Invented listeners: the second one also has a share of the first one's plays.
+    # Invented listeners, one of them unnamed: the second one also has a share of the first one's plays.
     one = t.track_history.filter(F.col("time_utc") % 3 > 0)
     two = t.track_history.filter(F.col("time_utc") % 3 < 2)
-    shared = one.withColumn("listener", F.lit("one")).unionByName(two.withColumn("listener", F.lit("two")))
+    shared = one.withColumn("listener", F.lit("one")).unionByName(two.withColumn("listener", F.lit(None).cast("string")))
     together = [tuple(r) for r in RUNS[name](t, shared, ["listener"]).collect()]
-    for listener, plays in (("one", one), ("two", two)):
+    for listener, plays in (("one", one), (None, two)):
         alone = [tuple(r) for r in RUNS[name](t, plays, []).collect()]
         assert alone and sorted((r[1:] for r in together if r[0] == listener), key=repr) == sorted(alone, key=repr)
 

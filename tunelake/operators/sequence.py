@@ -73,14 +73,18 @@ def with_neighbours(
     ``dedupe=True``, which hash-partitions them by time bucket before
     removing repeats so that the de-duplication, the bucket windows and the
     edge join all share one shuffle.  ``by`` names grouping columns such as
-    a listener id; neighbours never cross groups.  No time gap breaks a pair.
+    a listener id; neighbours never cross groups, and NULL is a group like any
+    other.  No time gap breaks a pair.
     """
     values = list(values)
-    by = list(by)
     order = chronological()
     # Plays without a time have no place in the order.
     timed = plays.filter(F.col("time_utc").isNotNull())
     bucketed = timed.withColumn("_bucket", F.floor(F.col("time_utc") / F.lit(bucket_seconds)))
+    if by:
+        # As fields of a struct, missing values equal each other in the joins below.
+        bucketed = bucketed.withColumn("_group", F.struct(*by))
+        by = ["_group"]
     if dedupe:
         bucketed = bucketed.repartition(*by, "_bucket").distinct()
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order)

@@ -228,33 +228,37 @@ def tag_plays_by_month(history: DataFrame, artist_tags: DataFrame, by: Sequence[
 # One artist
 
 
-def artist_plays_by_month(history: DataFrame, artist_name: str) -> DataFrame:
+def artist_plays_by_month(history: DataFrame, artist_name: str, by: Sequence[str] = ()) -> DataFrame:
     """One artist's plays per month over that artist's own first-to-last month."""
-    mine = with_month(plays_of_artist(distinct_plays(history), artist_name))
-    counts = mine.groupBy("month").agg(F.count(F.lit(1)).alias("plays"))
-    return fill_months(counts, {"plays": 0}).select("month", "plays")
+    mine = with_month(plays_of_artist(distinct_plays(history, by), artist_name))
+    counts = mine.groupBy(*by, "month").agg(F.count(F.lit(1)).alias("plays"))
+    return fill_months(counts, {"plays": 0}, by=by).select(*by, "month", "plays")
 
 
-def artist_hours_by_month(history: DataFrame, track_details: DataFrame, artist_name: str) -> DataFrame:
+def artist_hours_by_month(
+    history: DataFrame, track_details: DataFrame, artist_name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """One artist's listening hours per month; NULL in months without any duration."""
-    mine = with_month(plays_of_artist(distinct_plays(history), artist_name))
-    grain = mine.groupBy("month", "track_mbid").agg(F.count(F.lit(1)).alias("n"))
-    monthly = with_duration(grain, track_details).groupBy("month").agg(
+    mine = with_month(plays_of_artist(distinct_plays(history, by), artist_name))
+    grain = mine.groupBy(*by, "month", "track_mbid").agg(F.count(F.lit(1)).alias("n"))
+    monthly = with_duration(grain, track_details).groupBy(*by, "month").agg(
         F.sum(F.col("n") * F.col("duration")).alias("ms")
     )
-    return fill_months(monthly).select("month", ms_to_hours("ms").alias("hours"))
+    return fill_months(monthly, by=by).select(*by, "month", ms_to_hours("ms").alias("hours"))
 
 
-def _artist_tracks(history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool) -> DataFrame:
+def _artist_tracks(
+    history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool, by: Sequence[str] = ()
+) -> DataFrame:
     """Per track name: plays, summed ms and the length of its latest play that has a duration."""
-    mine = plays_of_artist(distinct_plays(history), artist_name).filter(F.col("track_name").isNotNull())
+    mine = plays_of_artist(distinct_plays(history, by), artist_name).filter(F.col("track_name").isNotNull())
     last_key = F.struct(*[F.col(c) for c in PLAY_COLUMNS])
-    grain = mine.groupBy("track_name", "track_mbid").agg(
+    grain = mine.groupBy(*by, "track_name", "track_mbid").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(last_key).alias("last_play"),
     )
     rows = with_duration(grain, track_details)
-    per_name = rows.groupBy("track_name").agg(
+    per_name = rows.groupBy(*by, "track_name").agg(
         F.sum("n").alias("listens"),
         F.sum(F.col("n") * F.col("duration")).alias("ms"),
         F.max_by("duration", F.when(F.col("duration").isNotNull(), F.col("last_play"))).alias("length_ms"),
@@ -263,48 +267,48 @@ def _artist_tracks(history: DataFrame, track_details: DataFrame, artist_name: st
 
 
 def artist_tracks_by_plays(
-    history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool = False
+    history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """An artist's tracks by name, most played first, with the length as ``m:ss``."""
-    rows = _artist_tracks(history, track_details, artist_name, legacy)
-    return rows.select("track_name", "listens", "length").orderBy(F.col("listens").desc(), F.col("track_name"))
+    rows = _artist_tracks(history, track_details, artist_name, legacy, by)
+    return rows.select(*by, "track_name", "listens", "length").orderBy(*by, F.col("listens").desc(), F.col("track_name"))
 
 
 def artist_tracks_by_hours(
-    history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool = False
+    history: DataFrame, track_details: DataFrame, artist_name: str, legacy: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """An artist's tracks by name, most listened hours first, with the length as ``m:ss``."""
-    rows = _artist_tracks(history, track_details, artist_name, legacy)
-    return rows.select("track_name", ms_to_hours("ms").alias("hours"), "length").orderBy(
-        F.col("hours").desc_nulls_last(), F.col("track_name")
+    rows = _artist_tracks(history, track_details, artist_name, legacy, by)
+    return rows.select(*by, "track_name", ms_to_hours("ms").alias("hours"), "length").orderBy(
+        *by, F.col("hours").desc_nulls_last(), F.col("track_name")
     )
 
 
-def _neighbour_counts(history: DataFrame, artist_name: str, side: str) -> DataFrame:
-    with_sides = with_neighbours(timed_plays(history), ["artist_name"], dedupe=True)
+def _neighbour_counts(history: DataFrame, artist_name: str, side: str, by: Sequence[str]) -> DataFrame:
+    with_sides = with_neighbours(timed_plays(history, by), ["artist_name"], by, dedupe=True)
     other = F.col(f"{side}_artist_name")
     mine = plays_of_artist(with_sides, artist_name).filter(
         F.col("artist_name").isNotNull() & other.isNotNull() & (other != F.col("artist_name"))
     )
-    return mine.groupBy(other.alias("artist_name")).agg(F.count(F.lit(1)).alias("plays"))
+    return mine.groupBy(*by, other.alias("artist_name")).agg(F.count(F.lit(1)).alias("plays"))
 
 
-def artists_played_after(history: DataFrame, artist_name: str) -> DataFrame:
+def artists_played_after(history: DataFrame, artist_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Other artists played directly after the given artist, with counts (real chronology)."""
-    return _neighbour_counts(history, artist_name, "next")
+    return _neighbour_counts(history, artist_name, "next", by)
 
 
-def artists_played_before(history: DataFrame, artist_name: str) -> DataFrame:
+def artists_played_before(history: DataFrame, artist_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Other artists played directly before the given artist, with counts (real chronology)."""
-    return _neighbour_counts(history, artist_name, "prev")
+    return _neighbour_counts(history, artist_name, "prev", by)
 
 
-def artist_transitions(history: DataFrame) -> DataFrame:
+def artist_transitions(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each artist name is followed directly by each different artist name."""
-    pairs = with_neighbours(timed_plays(history), ["artist_name"], dedupe=True)
+    pairs = with_neighbours(timed_plays(history, by), ["artist_name"], by, dedupe=True)
     nxt = F.col("next_artist_name")
     counted = pairs.filter(F.col("artist_name").isNotNull() & nxt.isNotNull() & (nxt != F.col("artist_name")))
-    return counted.groupBy("artist_name", nxt.alias("next_artist_name")).agg(F.count(F.lit(1)).alias("plays"))
+    return counted.groupBy(*by, "artist_name", nxt.alias("next_artist_name")).agg(F.count(F.lit(1)).alias("plays"))
 
 
 # ---------------------------------------------------------------------------
@@ -415,11 +419,11 @@ def artist_listening_summary(history: DataFrame, track_details: DataFrame, by: S
     )
 
 
-def latest_play_per_artist(history: DataFrame) -> DataFrame:
+def latest_play_per_artist(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The chronologically last distinct play of every artist name."""
     last = F.max(F.struct(*[F.col(c) for c in PLAY_COLUMNS])).alias("_last")
-    per_name = distinct_plays(history).filter(F.col("artist_name").isNotNull()).groupBy("artist_name").agg(last)
-    return per_name.select(*[F.col(f"_last.{c}").alias(c) for c in PLAY_COLUMNS])
+    per_name = distinct_plays(history, by).filter(F.col("artist_name").isNotNull()).groupBy(*by, "artist_name").agg(last)
+    return per_name.select(*by, *[F.col(f"_last.{c}").alias(c) for c in PLAY_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
@@ -489,13 +493,13 @@ def plays_with_month_totals(history: DataFrame, artist: DataFrame) -> DataFrame:
     )
 
 
-def values_heard_by_month(history: DataFrame, field: str = "artist_name") -> DataFrame:
+def values_heard_by_month(history: DataFrame, field: str = "artist_name", by: Sequence[str] = ()) -> DataFrame:
     """The distinct values of a text ``field`` heard in each month, in order; empty months have an empty list."""
     if field not in SEARCHABLE:
         raise ValueError(f"field must be one of {SEARCHABLE}")
     value = F.when(F.col(field) != "", F.col(field))
-    heard = with_month(timed_plays(history)).groupBy("month").agg(F.sort_array(F.collect_set(value)).alias("heard"))
-    return fill_months(heard).select("month", F.coalesce("heard", F.array().cast("array<string>")).alias("heard"))
+    heard = with_month(timed_plays(history, by)).groupBy(*by, "month").agg(F.sort_array(F.collect_set(value)).alias("heard"))
+    return fill_months(heard, by=by).select(*by, "month", F.coalesce("heard", F.array().cast("array<string>")).alias("heard"))
 
 
 # ---------------------------------------------------------------------------
