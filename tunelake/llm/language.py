@@ -74,7 +74,7 @@ def _train(idf: np.ndarray, passes: int, rate: float, l1: float, l2: float):
                 found, counts = np.unique(np.concatenate([g[start:end] for g in grams]), return_counts=True)
                 if len(found) and found[-1] == 1 << _BITS:
                     found, counts = found[:-1], counts[:-1]
-                yield found, counts / max(1, counts.sum()) * idf[found] * _SCALE
+                yield found, (counts / max(1, counts.sum()) * idf[found] * _SCALE).astype(np.float32)
 
     def fit(table: pa.Table) -> bytes:
         langs, targets = np.unique(table.column("lang").to_pylist(), return_inverse=True)

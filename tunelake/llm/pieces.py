@@ -114,6 +114,11 @@ class PieceEncoder(dict):
             self[run] = ids
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of the words and pairs met so far."""
+        self.clear()
+        self.adjacent.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if not text:
@@ -154,6 +159,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
+        encoder.forget()  # an idle worker holds the model only
 
     texts = docs.select(id_or_lowest(docs["doc_id"]).alias("doc_id"), docs["text"].cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, ids array<int>")
