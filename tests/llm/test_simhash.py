@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from tunelake.llm.simhash import near_duplicates, near_links
+from tunelake.llm.simhash import _meet, near_duplicates, near_links
 
 
 def _print(text, size=4):
@@ -60,6 +62,26 @@ def test_links_every_distance_up_to_the_limit(spark):
         assert label == expected
 
 
+def test_many_near_copies_with_one_prefix_meet_in_bounded_memory():
+    rng = np.random.default_rng(3)
+    flips = rng.random((6000, 48)) < rng.choice([0, 0, 0.02, 0.5], 48)
+    prints = np.unique(flips @ (1 << np.arange(48, dtype=np.uint64)) ^ np.uint64(0x1234_5678_9ABC_DEF0))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    expected = np.arange(len(prints))
+    while (after := np.where(near, expected[None, :], len(prints)).min(axis=1)).tolist() != expected.tolist():
+        expected = after
+    prefix = np.full(len(prints), 0x1234, np.uint64)
+    tracemalloc.start()
+    a, b = _meet(prefix, prints, 16, 2, 100_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(prints) > 2000
+    assert peak < len(prints) * 1177 * 8  # the size of all their variants
+    label = np.arange(len(prints))
+    label[np.searchsorted(prints, b)] = np.searchsorted(prints, a)
+    assert np.array_equal(label, expected)
+
+
 def test_repeated_rows_missing_ids_and_no_rows(broken_docs, no_docs):
     assert near_duplicates(broken_docs).count() == broken_docs.count()
     assert near_duplicates(no_docs).count() == 0

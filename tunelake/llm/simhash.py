@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,13 @@ def _masks(bits: int, flips: int) -> list[int]:
     return [sum(1 << b for b in chosen) for chosen in combinations(range(bits), flips)]
 
 
+def _variant_masks(bits: list[int], flips: int) -> np.ndarray:
+    """Masks with up to ``flips`` of ``bits`` set; those within the first k bits come before the others."""
+    chosen = [c for n in range(flips + 1) for c in combinations(range(len(bits)), n)]
+    chosen.sort(key=lambda c: max(c, default=-1))
+    return np.array([sum(1 << bits[i] for i in c) for c in chosen], np.uint64)
+
+
 def _star_links(values: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Link the members that share a value to the first of them."""
     order = np.lexsort((members, values))
@@ -95,45 +103,63 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[label[moved]], nodes[moved]
 
 
+def _shared_variants(groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints that share a variant; a group has values, their fingerprints and masks."""
+    ranked = np.sort(np.concatenate([(values[:, None] ^ masks[None, :]).ravel() for values, _, masks in groups]))
+    twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    if not len(twice):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    marks = np.zeros(1 << 20, bool)
+    marks[twice & np.uint64(len(marks) - 1)] = True
+    shared, members = [], []
+    for values, own, masks in groups:
+        variants = values[:, None] ^ masks[None, :]
+        row, column = np.nonzero(marks[variants & np.uint64(len(marks) - 1)])
+        found = variants[row, column]
+        real = np.isin(found, twice)
+        shared.append(found[real])
+        members.append(own[row[real]])
+    return _forest(*_star_links(np.concatenate(shared), np.concatenate(members)))
+
+
 def _meet(prefix: np.ndarray, prints: np.ndarray, prefix_bits: int, radius: int, most: int):
-    """Links between fingerprints that share a variant starting with one of the given prefixes."""
+    """Links between fingerprints that share a variant starting with one of the given prefixes.
+
+    If there are more than ``most`` variants, they are dealt out by one further
+    bit after another, as by the prefix before, and only then made.
+    """
     low_bits = 64 - prefix_bits
-    spent = np.bitwise_count(prefix ^ (prints >> np.uint64(low_bits)))
-    low = (prints & np.uint64((1 << low_bits) - 1)) | (prefix << np.uint64(low_bits))
-    groups = []
-    for used in range(radius + 1):
-        masks = np.array([m for n in range(radius - used + 1) for m in _masks(low_bits, n)], np.uint64)
-        groups.append((low[spent == used], prints[spent == used], masks))
-    total = sum(len(values) * len(masks) for values, _, masks in groups)
-    slices = 1 << max(0, int(np.ceil(np.log2(max(1, total / most)))))
-    a, b = [], []
-    for part in range(slices):
-        made = []
-        for values, _, masks in groups:
-            variants = (values[:, None] ^ masks[None, :]).ravel()
-            made.append(variants if slices == 1 else variants[variants & np.uint64(slices - 1) == part])
-        ranked = np.sort(np.concatenate(made))
-        twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-        if not len(twice):
+    left = radius - np.bitwise_count(prefix ^ (prints >> np.uint64(low_bits))).astype(np.int8)
+    values = (prints & np.uint64((1 << low_bits) - 1)) | (prefix << np.uint64(low_bits))
+    sizes = [[sum(comb(free, n) for n in range(flips + 1)) for flips in range(radius + 1)] for free in range(low_bits + 1)]
+
+    def variants(left: np.ndarray, free: int) -> int:
+        return int(np.bincount(left, minlength=radius + 1) @ sizes[free])
+
+    bits = list(range(low_bits))
+    if variants(left, low_bits) > most:  # the bit that parts the values best is dealt by first
+        uneven = [abs(2 * np.count_nonzero(values & np.uint64(1 << b)) - len(values)) for b in bits]
+        bits.sort(key=uneven.__getitem__, reverse=True)
+    masks = [_variant_masks(bits, flips) for flips in range(radius + 1)]
+    parts = [(values, prints, left, low_bits)]
+    links, held, room = [], 0, most // 8
+    while parts:
+        values, prints, left, free = parts.pop()
+        if free and variants(left, free) > most:
+            bit = np.uint64(1 << bits[free - 1])
+            for side in (np.uint64(0), bit):
+                flipped = (values & bit) != side
+                near = left >= flipped
+                parts.append(((values[near] & ~bit) | side, prints[near], left[near] - flipped[near], free - 1))
             continue
-        marks = np.zeros(1 << 20, bool)
-        marks[twice & np.uint64(len(marks) - 1)] = True
-        values, members = [], []
-        for low_values, own, masks in groups:
-            variants = low_values[:, None] ^ masks[None, :]
-            row, column = np.nonzero(marks[variants & np.uint64(len(marks) - 1)])
-            shared = variants[row, column]
-            real = np.isin(shared, twice)
-            values.append(shared[real])
-            members.append(own[row[real]])
-        centre, other = _star_links(np.concatenate(values), np.concatenate(members))
-        a.append(centre)
-        b.append(other)
-    if not a:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    a, b = np.concatenate(a), np.concatenate(b)
-    near = np.bitwise_count(a ^ b) <= 2 * radius
-    return _forest(a[near], b[near])
+        groups = [(values[left == n], prints[left == n], masks[n][: sizes[free][n]]) for n in range(radius + 1)]
+        links.append(_shared_variants(groups))
+        held += len(links[-1][0])
+        if held > room:
+            links = [_forest(*map(np.concatenate, zip(*links)))]
+            held = len(links[0][0])
+            room = most // 8 + 2 * held
+    return links[0] if len(links) == 1 else _forest(*map(np.concatenate, zip(*links)))
 
 
 def near_links(prints: DataFrame, max_bits: int = 4, prefix_bits: int = 16, variants_at_once: int = 3_000_000) -> DataFrame:
