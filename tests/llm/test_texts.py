@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tunelake.llm import pieces
 from tunelake.llm.byte_pairs import count_tokens
+from tunelake.llm.corpus import read_table
 from tunelake.llm.mixing import mix, mixed_documents
 from tunelake.llm.substring_dedup import remove_repeated_passages
 from tunelake.llm.winnowing import compare_with_next, hash_of, position_of, with_fingerprint
@@ -71,6 +72,14 @@ def test_pieces_match_the_library_and_decode_to_the_text(odd_docs, odd_rows, no_
     assert pieces.encode(no_docs, path).count() == 0
 
 
+def test_every_document_is_encoded_and_decoded(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, folder, "documents").select("doc_id", "text").collect()}
+    found = pieces.query(spark, folder).collect()
+    assert {r.doc_id: r.decoded_text for r in found} == texts
+    assert all(r.n_tokens == len(r.ids) for r in found)
+
+
 def test_mix_comes_near_the_targets(spark, no_docs, broken_docs):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "b", "b", "b", "b", "c", None]), 7) for i in range(900)]

@@ -166,7 +166,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and ``text`` for every row of ``doc_id`` and ``ids``; null ids give an empty text."""
+    """``doc_id``, ``ids`` and their ``text`` for every row of ``doc_id`` and ``ids``; null ids give an empty text."""
     model = _shared_model(encoded, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +174,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             lists = [ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32) for ids in batch.column(1)]
             texts = pa.array([encoder.decode(ids).decode("utf-8", "replace") for ids in lists], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
 def _model_path() -> str:
@@ -184,6 +184,7 @@ def _model_path() -> str:
 
 
 def query(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document under the piece model in TOKENIZER_DIR."""
+    """Token ids of every document under the piece model in TOKENIZER_DIR, and the text decoded from them."""
     encoded = encode(read_table(spark, folder, "documents"), _model_path())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    decoded = decode(encoded, _model_path())
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("text").alias("decoded_text"))
