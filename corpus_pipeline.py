@@ -20,8 +20,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language; fill in a missing ``lang``."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents without an identifiable language; fill in a missing ``lang``.
+
+    Raises ValueError if there are texts but none has a ``lang`` to learn from.
+    """
+    model = language.train(docs)
+    if model is None and not docs.filter(docs["text"].isNotNull()).isEmpty():
+        raise ValueError("no document has both a text and a lang: there is nothing to learn languages from")
+    found = language.identify(docs, model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     columns = [F.col(f"document.{c}") for c in docs.columns if c != "lang"]
     lang = F.coalesce("document.lang", "lang_pred").alias("lang")

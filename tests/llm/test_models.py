@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -72,3 +73,9 @@ def test_pipeline_stages(spark, data_root):
             assert kept.columns == docs.columns and kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
     tokens = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert tokens.filter(F.size("ids") > 0).count() > 0
+
+
+def test_pipeline_refuses_texts_without_any_language(spark, odd_docs, no_docs):
+    with pytest.raises(ValueError, match="nothing to learn"):
+        corpus_pipeline.identify_language(spark, odd_docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert corpus_pipeline.identify_language(spark, no_docs, "").count() == 0
