@@ -79,3 +79,9 @@ def test_pipeline_refuses_texts_without_any_language(spark, odd_docs, no_docs):
     with pytest.raises(ValueError, match="nothing to learn"):
         corpus_pipeline.identify_language(spark, odd_docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert corpus_pipeline.identify_language(spark, no_docs, "").count() == 0
+
+
+def test_language_sample_is_bounded_when_a_text_repeats(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit_in_one_task", lambda sample, fit: sample.count())
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"), F.lit("en").alias("lang"))
+    assert 100 < language.train(docs, sample_rows=200) < 300

@@ -129,9 +129,12 @@ def train(labelled: DataFrame, sample_rows: int = 8000, passes: int = 2, rate: f
 
     Document frequencies come from all rows.  The regression is fitted on
     about ``sample_rows`` rows, shared equally among the languages and chosen by a hash of the
-    text.  Returns None if no row has both a text and a language.
+    text and, if there is one, the ``doc_id``, so that copies of a text are drawn one by one.
+    Returns None if no row has both a text and a language.
     """
-    rows = labelled.select(_texts(labelled).alias("text"), labelled["lang"].cast("string").alias("lang"))
+    own = [labelled["doc_id"]] if "doc_id" in labelled.columns else []
+    draw = F.pmod(F.xxhash64(_texts(labelled), *own, F.lit(7)), F.lit(1_000_003)) / 1_000_003
+    rows = labelled.select(_texts(labelled).alias("text"), labelled["lang"].cast("string").alias("lang"), draw.alias("draw"))
     rows = rows.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
@@ -139,8 +142,8 @@ def train(labelled: DataFrame, sample_rows: int = 8000, passes: int = 2, rate: f
     total, holders = _document_counts(rows.select("text"))
     idf = np.log((1 + total) / (1 + holders)) + 1
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_rows / len(counts) / n)])
-    draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_003)) / 1_000_003
-    return fit_in_one_task(rows.filter(draw < F.element_at(share, F.col("lang"))), _train(idf, passes, rate, l1, l2))
+    sample = rows.filter(F.col("draw") < F.element_at(share, F.col("lang"))).select("text", "lang")
+    return fit_in_one_task(sample, _train(idf, passes, rate, l1, l2))
 
 
 def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
