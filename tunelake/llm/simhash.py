@@ -84,7 +84,7 @@ def _star_links(values: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np
     return centre[apart], members[apart]
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one link from each node to the smallest node it is connected with."""
     nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
     a, b = ends[: len(a)], ends[len(a) :]
@@ -119,7 +119,7 @@ def _shared_variants(groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) ->
         real = np.isin(found, twice)
         shared.append(found[real])
         members.append(own[row[real]])
-    return _forest(*_star_links(np.concatenate(shared), np.concatenate(members)))
+    return forest(*_star_links(np.concatenate(shared), np.concatenate(members)))
 
 
 def _meet(prefix: np.ndarray, prints: np.ndarray, prefix_bits: int, radius: int, most: int):
@@ -156,10 +156,10 @@ def _meet(prefix: np.ndarray, prints: np.ndarray, prefix_bits: int, radius: int,
         links.append(_shared_variants(groups))
         held += len(links[-1][0])
         if held > room:
-            links = [_forest(*map(np.concatenate, zip(*links)))]
+            links = [forest(*map(np.concatenate, zip(*links)))]
             held = len(links[0][0])
             room = most // 8 + 2 * held
-    return links[0] if len(links) == 1 else _forest(*map(np.concatenate, zip(*links)))
+    return links[0] if len(links) == 1 else forest(*map(np.concatenate, zip(*links)))
 
 
 def near_links(prints: DataFrame, max_bits: int = 4, prefix_bits: int = 16, variants_at_once: int = 3_000_000) -> DataFrame:

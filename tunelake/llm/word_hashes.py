@@ -11,6 +11,8 @@ import pyarrow as pa
 #: Odd multipliers of the polynomial hashes (SplitMix64's constants).
 _BYTE_BASE, _WORD_BASE, _CHECK_BASE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+_SLICE = 1 << 21  # bytes hashed at once
+
 _IS_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 
 
@@ -63,7 +65,14 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
+    hashes = np.empty(len(starts), np.uint64)
+    word = 0
+    while word < len(starts):  # in slices of words, so that a very long text takes little memory
+        last = max(word + 1, int(np.searchsorted(ends, starts[word] + _SLICE, "right")))
+        low, high = starts[word], ends[last - 1]
+        letters = data[low:high].astype(np.uint64) + np.uint64(1)
+        hashes[word:last] = span_hashes(letters, starts[word:last] - low, ends[word:last] - low, _BYTE_BASE)
+        word = last
     return hashes, np.searchsorted(starts, offsets)
 
 
