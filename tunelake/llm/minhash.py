@@ -38,17 +38,19 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """
     for _, offsets, data in text_slices(texts):
         words, first = word_hashes(offsets, np.frombuffer(data.tobytes().lower(), np.uint8))
-        for start, end in zip(first[:-1], first[1:]):
-            own = words[start:end]
-            yield np.unique(window_hashes(own, min(size, len(own))) if len(own) else own)
+        windows = window_hashes(words, size)
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+            few = 0 < end - start < size
+            own = np.sort(window_hashes(words[start:end], end - start) if few else windows[start : max(start, end - size + 1)])
+            yield own[np.concatenate(([True], own[1:] != own[:-1]))] if len(own) else own
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of the shingles under each hash function."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
     found = np.full(_MINIMA, np.iinfo(np.uint32).max, np.uint32)
-    for at in range(0, len(low), 4096):
-        np.minimum(found, (low[at : at + 4096, None] * _FACTORS).min(axis=0), out=found)
+    for at in range(0, len(high), 1024):
+        np.minimum(found, (_FACTORS[:, None] * high[None, at : at + 1024]).min(axis=1), out=found)
     return found
 
 
