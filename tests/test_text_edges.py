@@ -14,12 +14,12 @@ PLAY = '{"request":{"user":"u"},"response":[{"date":{"uts":"5"},"name":"n"}]}'
 
 
 def test_json_followed_by_other_text_is_unparseable(spark):
-    texts = [PLAY, PLAY + " x", PLAY + "] x", PLAY + "," + PLAY, "  " + PLAY + "\n", "", PLAY]
+    texts = [PLAY, PLAY + " x", PLAY + "] x", PLAY + "," + PLAY, "  " + PLAY + "\n", "", PLAY, PLAY + "," + PLAY + "]", PLAY + ",0] trailing"]
     rows = [(i, "recent_tracks", None, text) for i, text in enumerate(texts)]
     landing = spark.createDataFrame(rows, "landing_id long, method string, fetched_at timestamp, payload string")
     assert sorted(r.landing_id for r in flatten_play_pages(landing).collect()) == [0, 4, 6]
     found = {r.landing_id: r.reason for r in validate_landing(landing).collect()}
-    assert found == {1: "unparseable", 2: "unparseable", 3: "unparseable", 5: "unparseable", 6: "repeat"}
+    assert found == {1: "unparseable", 2: "unparseable", 3: "unparseable", 5: "unparseable", 6: "repeat", 7: "unparseable", 8: "unparseable"}
 
 
 def test_log_lines_are_matched_whole(spark):

@@ -13,6 +13,7 @@ from tunelake.plans import analyses, enrichment, files, genre, history, ingest,
 from tunelake.streaming import artists as stream_artists
 from tunelake.streaming import logs as stream_logs
 from tunelake.streaming import plays as stream_plays
+from tunelake.streaming import sessions as stream_sessions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "backfill_artist_ids": history.run_backfill_artist_ids,
     "history_quality_report": history.run_history_quality_report,
     "enriched_plays": enrichment.run_enriched_plays,
+    "artist_facts_at_play": enrichment.run_artist_facts_at_play,
     "artist_tag_lists": enrichment.run_artist_tag_lists,
     "export_enriched_log": enrichment.run_export_enriched_log,
     "export_play_log": enrichment.run_export_play_log,
@@ -97,6 +99,7 @@ JOBS: dict[str, Job] = {
     "learn_genre_flag": learning.run_learn_genre_flag,
     "stream_play_pages": stream_plays.run_stream_play_pages,
     "stream_plays_by_month": stream_plays.run_stream_plays_by_month,
+    "stream_listening_sessions": stream_sessions.run_stream_listening_sessions,
     "stream_play_log": stream_logs.run_stream_play_log,
     "stream_artist_metadata": stream_artists.run_stream_artist_metadata,
 }

@@ -59,12 +59,17 @@ def parse_json_text(text: Column | str) -> Column:
     """The variant of a text that is one JSON value and nothing else, else NULL.
 
     The parser ignores what follows a whole value, so the text is read as the
-    first of two array elements: anything after it breaks the array.  An object that
-    repeats a key has no single reading and is NULL too.
+    first and as the last of two array elements: a text that closes the array early, or
+    holds several values, has more or fewer elements in one of the readings.  An object
+    that repeats a key has no single reading and is NULL too.
     """
     text = F.col(text) if isinstance(text, str) else text
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+
+    def elements(before: str, after: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))), "$", "array<variant>")
+
+    first = elements("[", ",0]")
+    return F.when((F.size(first) == 2) & (F.size(elements("[0,", "]")) == 2), F.get(first, 0))
 
 
 def parse_landing(landing: DataFrame) -> DataFrame:

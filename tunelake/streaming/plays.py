@@ -63,6 +63,19 @@ SEEN_SCHEMA = T.StructType(list(schemas.TRACK_HISTORY.fields) + [T.StructField("
 COUNT_SCHEMA = T.StructType([T.StructField("month", T.DateType(), True), T.StructField("plays", T.LongType(), True)])
 
 
+def store_unseen_plays(spark: SparkSession, batch: DataFrame, batch_id: int, seen_out: str) -> DataFrame:
+    """The distinct timed plays of a micro-batch that no earlier one held; they are stored at ``seen_out`` by month."""
+    rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).distinct()
+    rows = cut_lineage(rows.withColumn("month", epoch_month("time_utc")))
+    # The batch's months, bounded by the calendar, prune the partitions of the stored rows.
+    months = [row.month for row in rows.select("month").distinct().collect()]
+    earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).filter(F.col("month").isin(months))
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ["month", *PLAY_COLUMNS]]
+    new = rows.alias("r").join(earlier.alias("e"), cond, "left_anti").select("r.*")
+    new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_out}/batch={batch_id}")
+
+
 def stream_plays_by_month(
     spark: SparkSession,
     history_path: str,
@@ -80,15 +93,7 @@ def stream_plays_by_month(
     """
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).distinct()
-        rows = cut_lineage(rows.withColumn("month", epoch_month("time_utc")))
-        # The batch's months, bounded by the calendar, prune the partitions of the stored rows.
-        months = [row.month for row in rows.select("month").distinct().collect()]
-        earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).filter(F.col("month").isin(months))
-        cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ["month", *PLAY_COLUMNS]]
-        new = rows.alias("r").join(earlier.alias("e"), cond, "left_anti").select("r.*")
-        new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
-        fresh = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_out}/batch={batch_id}")
+        fresh = store_unseen_plays(spark, batch, batch_id, seen_out)
         increments = fresh.groupBy("month").agg(F.count(F.lit(1)).alias("plays"))
         increments.write.mode("overwrite").parquet(f"{counts_out}/batch={batch_id}")
 
