@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from tunelake.llm.simhash import _meet, near_duplicates, near_links
+from tunelake.llm.simhash import drop_near_duplicates, _meet, near_duplicates, near_links
 
 
 def _print(text, size=4):
@@ -86,3 +86,12 @@ def test_repeated_rows_missing_ids_and_no_rows(broken_docs, no_docs):
     assert near_duplicates(broken_docs).count() == broken_docs.count()
     assert near_duplicates(no_docs).count() == 0
     assert near_duplicates(no_docs).filter(F.col("component_id").isNull()).count() == 0
+
+
+def test_different_texts_that_share_an_id_all_stay(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[0]), (3, texts[2]), (1, texts[0])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text == texts[0]} == {1}

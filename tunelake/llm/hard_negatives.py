@@ -65,6 +65,11 @@ def _first(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray,
     return row[place < k], column[place < k]
 
 
+def _percent(scores: np.ndarray, percent: int) -> np.ndarray:
+    """``percent`` percent of each score, rounded down, without leaving the range of a long."""
+    return scores // 100 * percent + scores % 100 * percent // 100
+
+
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id``, ``label`` and ``parts``, the components times ``scale`` rounded down, of usable rows.
 
@@ -175,7 +180,7 @@ def hard_negatives(
             if not len(has):
                 return
             which = starts[has] + slot
-            low, high = -(-lowest * score[which] // 100), highest * score[which] // 100
+            low, high = -_percent(-score[which], lowest), _percent(score[which], highest)
             part_scores = scores[has]
             at, hit = _first(part_scores, other[has] & (part_scores >= low[:, None]) & (part_scores <= high[:, None]), negatives)
             columns = (row[has][at], own[has][at], positive[which][at], score[which][at], ids[hit], part_scores[at, hit])

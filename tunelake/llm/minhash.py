@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                     yield pa.RecordBatch.from_arrays([*columns, pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))], ["node", "family", "shingles"])
 
     texts = docs.select(id_or_lowest(docs["doc_id"]).alias("lead"), docs["text"].cast("string").alias("text"))
-    full = texts.join(members.select("lead", "node", "family"), "lead").select("node", "family", "text")
+    # Members grow with the corpus, so they are never broadcast.
+    full = texts.join(members.select("lead", "node", "family").hint("merge"), "lead").select("node", "family", "text")
     full = full.mapInArrow(read_sets, "node long, family long, shingles array<long>")
     # A family too large for one task is dealt into parts, and every two parts meet.
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tunelake.llm.byte_pairs import merge_pairs
 from tunelake.llm.corpus import id_or_lowest, read_table
@@ -137,13 +138,16 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+_IDS = StructType([StructField("doc_id", LongType()), StructField("ids", ArrayType(IntegerType()))])
+
+
 def _shared_model(docs: DataFrame, model_path: str):
     with open(model_path, "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of every whole text, without begin or end tokens.
+def encode(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, ``doc_id`` and ``ids``, the token ids of every whole text, without begin or end tokens.
 
     The ids are those of the SentencePiece library for models that leave
     texts unnormalised.  A null or empty text has no ids.  A null ``doc_id``
@@ -158,11 +162,13 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
+            lists = pa.ListArray.from_arrays(ends, values)
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], batch.column(0), lists], [*keep, "doc_id", "ids"])
         encoder.forget()  # an idle worker holds the model only
 
-    texts = docs.select(id_or_lowest(docs["doc_id"]).alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, ids array<int>")
+    texts = docs.select(id_or_lowest(docs["doc_id"]).alias("doc_id"), docs["text"].cast("string").alias("text"), *keep)
+    kept = [docs.select(*keep).schema[c] for c in keep]
+    return texts.mapInArrow(run, StructType([*kept, *_IDS.fields]))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm.corpus import id_or_lowest, read_table, stored
@@ -50,16 +50,21 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``doc_id``, ``row`` (a hash of id and text) and ``fingerprint`` (the 64 bits as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text or b"", shingle) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            found = [fingerprint(text or b"", shingle) for text in batch.column(2).cast(pa.binary()).to_pylist()]
             values = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], values], ["doc_id", "row", "fingerprint"])
 
-    texts = docs.select(id_or_lowest(docs["doc_id"]).alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    texts = docs.select(id_or_lowest(docs["doc_id"]).alias("doc_id"), _row(docs).alias("row"), docs["text"].cast("string").alias("text"))
+    return texts.mapInArrow(run, "doc_id long, row long, fingerprint long")
+
+
+def _row(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, as an id may be missing or shared."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
 
 
 def _masks(bits: int, flips: int) -> list[int]:
@@ -201,6 +206,21 @@ def near_links(prints: DataFrame, max_bits: int = 4, prefix_bits: int = 16, vari
     return sent.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """The fingerprint rows of ``docs`` with their ``group`` (its smallest fingerprint) and its smallest id, ``component_id``."""
+    prints = stored(fingerprints(docs, shingle), "simhash-prints")
+    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    links = stored(near_links(prints, max_bits), "simhash-links")
+    groups = stored(connected_components(links, "a", "b"), "simhash-groups")
+    lead = groups.join(smallest, groups["node"] == smallest["fingerprint"]).select("node", "component", "first_id")
+    lowest = lead.groupBy("component").agg(F.min("first_id").alias("lead_id"))
+    linked = lead.join(lowest, "component").select(F.col("node").alias("fingerprint"), "component", "lead_id")
+    labels = smallest.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), F.coalesce("lead_id", "first_id").alias("component_id")
+    )
+    return prints.join(labels, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -212,30 +232,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     like any other.  A null ``doc_id`` comes back as the smallest long.
     Repeated rows give repeated rows.  An empty table gives no rows.
     """
-    prints = stored(fingerprints(docs, shingle), "simhash-prints")
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = near_links(prints, max_bits)
-    groups = stored(connected_components(links, "a", "b"), "simhash-groups")
-    lead = groups.join(smallest, groups["node"] == smallest["fingerprint"]).select("node", "component", "first_id")
-    lowest = lead.groupBy("component").agg(F.min("first_id").alias("lead_id"))
-    linked = lead.join(lowest, "component").select(F.col("node").alias("fingerprint"), "lead_id")
-    labels = smallest.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lead_id", "first_id").alias("component_id")
-    )
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row of ``docs`` for each near-duplicate group: that of the smallest ``doc_id``.
+    """One row of ``docs`` for each near-duplicate group: one with the smallest ``doc_id``, a missing id being the smallest.
 
-    Rows without an id stay, since no group can name them.
+    Rows are judged by their texts alone, so different texts that share an id, or have none, all stay.
     """
-    groups = near_duplicates(docs.filter(docs["doc_id"].isNotNull()), shingle, max_bits)
-    leads = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"].cast("long").alias("id"))
-    one = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    kept = rows.filter("id is not null").join(leads, "id", "left_semi").withColumn("one", one).filter("one = 1")
-    return kept.select("document").unionByName(rows.filter("id is null").select("document")).select("document.*")
+    grouped = _grouped(docs, shingle, max_bits)
+    leads = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("lead")).select("lead.row")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), _row(docs).alias("row"))
+    one = F.row_number().over(Window.partitionBy("row").orderBy("row"))  # repeated rows
+    return rows.join(leads, "row", "left_semi").withColumn("one", one).filter("one = 1").select("document.*")
 
 
 def query(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _beginnings(words: DataFrame) -> DataFrame:
                 backwards = np.repeat(len(letters) - offsets[1:], counts)
                 nodes = [
                     span_hashes(letters, forwards, forwards + more, _BASES[0]),
-                    span_hashes(letters[::-1].copy(), backwards, backwards + more, _BASES[1]),
+                    span_hashes(letters[::-1].copy(), backwards, backwards + more, _BASES[1]) + np.uint64(1),  # another root
                 ]
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(side.view(np.int64))) for side in nodes]
                 part = batch.slice(row, len(lengths))
