@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
-with the columns of the ``documents`` table; the last one returns token ids.
+with the columns of the ``documents`` table; the last one returns token ids in training order.
 Between stages the documents are written as Parquet and read again.
 """
 
@@ -53,8 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document under the piece model in TOKENIZER_DIR."""
-    return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Token ids of every document under the piece model in TOKENIZER_DIR, with its place in the training order.
+
+    ``docs`` is a stored table.  Its files were written in training order, so a
+    row's place is the number of its file, then its place in there.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    place = F.shiftleft(F.coalesce(file, F.lit(0)), 40) + F.col("_metadata.row_index")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(docs.withColumn("training_order", place), model, keep=["training_order"])
 
 
 STAGES = [
