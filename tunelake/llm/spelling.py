@@ -153,7 +153,8 @@ def near_words(words: DataFrame) -> DataFrame:
     ).distinct()
     edges = stored(edges, "trie-edges")
     letters = edges.groupBy(F.col("node").alias("child")).agg(F.concat_ws("", F.collect_set(F.left("label", F.lit(1)))).alias("ahead"))
-    edges = stored(edges.join(letters, "child", "left"), "trie-edges-ahead")
+    inner = edges.filter("child IS NOT NULL").join(letters, "child")
+    edges = stored(inner.unionByName(edges.filter("child IS NULL").withColumn("ahead", F.lit(""))), "trie-edges-ahead")
     frontier = paths.select("spelled", "back", "n", F.expr("inline(slice(path, 1, 1))"), F.lit(False).alias("edited"))
     # Where a state gets to along an edge: on with its own letters, or past its one edit where the letters part.
     own = f"{_cut('spelled', 'at', '1')} = left(label, 1)"
