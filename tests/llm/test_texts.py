@@ -102,6 +102,25 @@ def test_mix_comes_near_the_targets(spark, no_docs, broken_docs):
     assert mix(broken_docs).count() == broken_docs.count()
 
 
+def test_sources_are_weighed_in_turn_and_stop_at_three_times_their_size(spark):
+    sizes = {"a": 5000, "b": 40, "c": 300, "d": 2000, None: 900}
+    rows = [(f"{source}{i}", "w " * 10, source) for source, size in sizes.items() for i in range(size // 10)]
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    weights = dict(zip(sizes, (1, 2, 3, 1, 2)))
+    target, left = dict.fromkeys(sizes, 0.0), float(sum(sizes.values()))
+    while left > 1e-9:  # what is above a limit is shared again among the others
+        open_ = [s for s in sizes if target[s] < 3 * sizes[s]]
+        total = sum(weights[s] for s in open_)
+        given = {s: min(left * weights[s] / total, 3 * sizes[s] - target[s]) for s in open_}
+        for source, words in given.items():
+            target[source] += words
+        left -= sum(given.values())
+    assert target["b"] == 120 and target["c"] == 900 and target["d"] < 6000
+    source_of = {i: row[2] for i, row in enumerate(rows)}
+    got = {source_of[r.doc_id]: r.target for r in mix(docs).collect()}
+    assert got == pytest.approx(target)
+
+
 def test_a_schedule_moves_a_source_through_the_run(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.when(F.col("id") % 2 == 0, "early").otherwise("late").alias("source"))
     schedule = spark.createDataFrame([("early", 0.0, 2.0), ("early", 1.0, 0.0), ("late", 0.0, 0.0), ("late", 1.0, 2.0)], "source string, at double, weight double")
