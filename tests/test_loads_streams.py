@@ -106,6 +106,17 @@ def test_compacted_artist_dimension_takes_later_batches(spark, data_root):
     assert _rows(got) == _rows(want)
 
 
+def test_compaction_goes_on_after_a_failed_attempt(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    work = tempfile.mkdtemp(prefix="stream-artists-")
+    src = f"{work}/landing.parquet"
+    t.api_landing.write.parquet(src)
+    streamed = _rows(stream_artist_metadata(spark, src, f"{work}/dim", f"{work}/ckpt"))
+    os.makedirs(f"{work}/dim-versions/through=0/_temporary/0")  # what a write leaves that never finished
+    assert _rows(compact_artist_dimension(spark, f"{work}/dim")) == streamed
+    assert [name for name in os.listdir(f"{work}/dim-versions/through=0") if name.endswith(".parquet")]
+
+
 def test_an_update_adds_plays_and_their_metadata_once(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "odd"))
     out = tempfile.mkdtemp(prefix="store-")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tunelake import schemas
 from tunelake.session import job_folder, use_utc
 from tunelake.sources.landing import count_named, large_image, leaf_id, leaf_number, leaf_text, usable_landings
-from tunelake.sources.tables import read_or_empty, table_path, write_version
+from tunelake.sources.tables import read_or_empty, table_path
 from tunelake.streaming.common import batch_numbers, batches_between, read_stream, run_until_caught_up
 
 KEY = ["artist_mbid", "artist_name"]
@@ -102,7 +102,8 @@ def compact_artist_dimension(spark: SparkSession, out: str, before: int | None =
     newest = (batches if before is None else batches.filter(F.col("batch") < before)).agg(F.max("batch")).first()[0]
     if newest is not None and newest > _last_version(spark, out):
         rows = latest_per_request(dimension_rows(spark, out, newest + 1))
-        write_version(rows, f"{_versions(out)}/through={newest}")
+        # An attempt that failed may have left this folder.  Rows that it wrote are the same, and repeats do no harm.
+        rows.write.mode("append").parquet(f"{_versions(out)}/through={newest}")
     return current_dimension(spark, out)
 
 
