@@ -24,6 +24,13 @@ PLAN_ONLY = [
         "refresh_artist_metadata",
         "refresh_track_metadata",
         "learn_genre_flag",
+        "history_changes",
+        "restore_history_from_log",
+        "apply_genre_curation",
+        "similar_artist_rank",
+        "artist_name_variants",
+        "listening_sketches",
+        "listening_turns",
     }
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "PythonUDF")

@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans import analyses, enrichment, files, genre, history, ingest, learning, listening, loads, lookups, similar
+from tunelake.plans import analyses, changes, cube, curation, enrichment, files, genre, history, ingest, learning, listening
+from tunelake.plans import loads, lookups, names, restore, similar, sketches, turns
 from tunelake.streaming import artists as stream_artists
 from tunelake.streaming import logs as stream_logs
 from tunelake.streaming import plays as stream_plays
@@ -97,6 +98,14 @@ JOBS: dict[str, Job] = {
     "listening_sessions": listening.run_listening_sessions,
     "recommend_unheard_artists": listening.run_recommend_unheard_artists,
     "learn_genre_flag": learning.run_learn_genre_flag,
+    "history_changes": changes.run_history_changes,
+    "restore_history_from_log": restore.run_restore_history_from_log,
+    "apply_genre_curation": curation.run_apply_genre_curation,
+    "similar_artist_rank": similar.run_similar_artist_rank,
+    "artist_name_variants": names.run_artist_name_variants,
+    "listening_cube": cube.run_listening_cube,
+    "listening_sketches": sketches.run_listening_sketches,
+    "listening_turns": turns.run_listening_turns,
     "stream_play_pages": stream_plays.run_stream_play_pages,
     "stream_plays_by_month": stream_plays.run_stream_plays_by_month,
     "stream_listening_sessions": stream_sessions.run_stream_listening_sessions,

@@ -125,6 +125,14 @@ def kv_escape(c: Column | str) -> Column:
     return F.replace(c, F.lit("\n"), F.lit("\\n"))
 
 
+def kv_unescape(c: Column | str) -> Column:
+    """Undo :func:`kv_escape`, read from left to right; a backslash before any other character stays."""
+    between = F.transform(
+        F.split(_col(c), r"\\\\"), lambda part: F.replace(F.replace(part, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
+    )
+    return F.array_join(between, "\\")
+
+
 def text_or_empty(c: Column | str) -> Column:
     """NULL prints as nothing in a log line."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))

@@ -92,12 +92,17 @@ def flag_genre_artists(
     keyword: str = DEFAULT_KEYWORD,
     keep_columns: bool = True,
 ) -> DataFrame:
-    """Every artist row with ``is_metal`` recomputed: true when it carries an active vocabulary tag.
+    """Every artist row with ``is_metal`` recomputed: true when it carries an active vocabulary tag."""
+    flagged = flag_artists_by_tags(artist, artist_tags, active_genre_tags(build_genre_vocabulary(artist_tags, tag_overrides, keyword)))
+    return flagged if keep_columns else flagged.select("id", "artist_mbid", "artist_name", "is_metal")
+
+
+def flag_artists_by_tags(artist: DataFrame, artist_tags: DataFrame, active: DataFrame) -> DataFrame:
+    """Every artist row with ``is_metal`` true when it carries one of the ``active`` tags.
 
     An artist row carries a tag row's tag when their ids are equal and not
     NULL or their names are.  The stored flag is ignored.
     """
-    active = active_genre_tags(build_genre_vocabulary(artist_tags, tag_overrides, keyword))
     hits = memberships(artist_tags).join(active, on="tag", how="left_semi").select("kind", "key").distinct()
     by_id = hits.filter(F.col("kind") == 0).select(F.col("key").alias("artist_mbid"), F.lit(True).alias("_by_id"))
     by_name = hits.filter(F.col("kind") == 1).select(F.col("key").alias("artist_name"), F.lit(True).alias("_by_name"))
@@ -108,8 +113,7 @@ def flag_genre_artists(
         .withColumn("is_metal", F.coalesce(F.col("_by_id"), F.col("_by_name"), F.lit(False)))
         .drop("_by_id", "_by_name")
     )
-    columns = artist.columns if keep_columns else ["id", "artist_mbid", "artist_name", "is_metal"]
-    return flagged.select(*columns)
+    return flagged.select(*artist.columns)
 
 
 def genre_tag_closure(artist_tags: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
