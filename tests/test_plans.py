@@ -31,6 +31,7 @@ PLAN_ONLY = [
         "artist_name_variants",
         "listening_sketches",
         "listening_turns",
+        "session_patterns",
     }
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "PythonUDF")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans import analyses, changes, cube, curation, enrichment, files, genre, history, ingest, learning, listening
-from tunelake.plans import loads, lookups, names, restore, similar, sketches, turns
+from tunelake.plans import loads, lookups, names, patterns, restore, similar, sketches, turns
 from tunelake.streaming import artists as stream_artists
 from tunelake.streaming import logs as stream_logs
 from tunelake.streaming import plays as stream_plays
@@ -105,6 +105,7 @@ JOBS: dict[str, Job] = {
     "artist_name_variants": names.run_artist_name_variants,
     "listening_cube": cube.run_listening_cube,
     "listening_sketches": sketches.run_listening_sketches,
+    "session_patterns": patterns.run_session_patterns,
     "listening_turns": turns.run_listening_turns,
     "stream_play_pages": stream_plays.run_stream_play_pages,
     "stream_plays_by_month": stream_plays.run_stream_plays_by_month,

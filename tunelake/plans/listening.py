@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.columns import epoch_to_ts, ms_to_hours
@@ -12,28 +12,37 @@ from tunelake.operators.plays import distinct_plays, with_duration, with_year
 from tunelake.sources.tables import Tables
 
 
-def listening_sessions(history: DataFrame, gap: int = 30, by: Sequence[str] = ()) -> DataFrame:
-    """Sessions of listening, separated by more than ``gap`` minutes without a play starting.
+def cell_of(gap: int) -> Column:
+    """The start of the stretch of ``gap`` minutes that a play falls into."""
+    return F.col("time_utc") - F.pmod("time_utc", F.lit(max(int(gap) * 60, 1)))
 
-    Time is cut into cells as long as the gap.  Plays of one cell are always
-    in one session, so only the first and last time of each cell have to be
-    lined up: that table is bounded by the calendar, not by the plays.
-    ``by`` names columns, such as a listener, that have sessions of their own.
+
+def session_starts(history: DataFrame, gap: int, by: Sequence[str] = ()) -> DataFrame:
+    """``start`` of the session that each cell (``_cell``) with plays belongs to, for each ``by`` (named ``_by``).
+
+    Plays of one cell are always in one session, so only the first and last
+    time of each cell have to be lined up: that table is bounded by the calendar, not by the plays.
     """
-    by = list(by)
-    seconds = int(gap) * 60
-    start_of_cell = F.col("time_utc") - F.pmod("time_utc", F.lit(max(seconds, 1)))
     cells = (
         history.filter(F.col("time_utc").isNotNull())
-        .groupBy(*by, start_of_cell.alias("cell"))
+        .groupBy(*by, cell_of(gap).alias("cell"))
         .agg(F.min("time_utc").alias("first"), F.max("time_utc").alias("last"))
     )
     order = Window.partitionBy(*(by or [F.lit(1)])).orderBy("cell")
     before = F.lag("last").over(order)
-    opened = cells.withColumn("opened", F.when(before.isNull() | (F.col("first") - before > seconds), F.col("first")))
-    in_session = opened.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("cell").alias("_cell"), F.max("opened").over(order).alias("start"))
+    opened = cells.withColumn("opened", F.when(before.isNull() | (F.col("first") - before > int(gap) * 60), F.col("first")))
+    return opened.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("cell").alias("_cell"), F.max("opened").over(order).alias("start"))
+
 
-    grain = distinct_plays(history, by).groupBy(*by, start_of_cell.alias("cell"), "artist_name").agg(
+def listening_sessions(history: DataFrame, gap: int = 30, by: Sequence[str] = ()) -> DataFrame:
+    """Sessions of listening, separated by more than ``gap`` minutes without a play starting.
+
+    Time is cut into cells as long as the gap, see :func:`session_starts`.
+    ``by`` names columns, such as a listener, that have sessions of their own.
+    """
+    by = list(by)
+    in_session = session_starts(history, gap, by)
+    grain = distinct_plays(history, by).groupBy(*by, cell_of(gap).alias("cell"), "artist_name").agg(
         F.count(F.lit(1)).alias("n"), F.max("time_utc").alias("last")
     )
     same = F.col("cell") == F.col("_cell")
