@@ -121,6 +121,13 @@ def test_sources_are_weighed_in_turn_and_stop_at_three_times_their_size(spark):
     assert got == pytest.approx(target)
 
 
+def test_the_mix_comes_in_the_order_of_the_run(spark):
+    rows = [(i, "w " * (i % 9), "abc"[i * i % 3]) for i in range(3000)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)).collect()
+    first = [r.positions[0] if r.positions else 2.0 for r in found]
+    assert first == sorted(first) and len(set(first)) > 1000 and first[-1] == 2.0
+
+
 def test_a_schedule_moves_a_source_through_the_run(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.when(F.col("id") % 2 == 0, "early").otherwise("late").alias("source"))
     schedule = spark.createDataFrame([("early", 0.0, 2.0), ("early", 1.0, 0.0), ("late", 0.0, 0.0), ("late", 1.0, 2.0)], "source string, at double, weight double")

@@ -109,7 +109,17 @@ def shuffling_hash(docs: DataFrame, seed: int = 0) -> Column:
 
 
 def mix(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """How often, and when, the mix takes each document.
+    """How often, and when, the mix takes each document, in the order of the run.
+
+    The rows are range-sorted by the first position of their document, which interleaves the
+    sources as the schedule asks; documents that are not taken come last.  See :func:`planned` for the columns.
+    """
+    plan = planned(docs, schedule, max_repeats, seed)
+    return plan.orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "turn", "doc_id")
+
+
+def planned(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """The rows of :func:`mix` in no particular order.
 
     ``schedule`` has the columns source, at (0 to 1) and weight.  Without it,
     the sources in code point order, null last, weigh 1, 2, 3, 1, 2, 3 and so
@@ -172,7 +182,7 @@ def mix(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """The mix itself: whole rows of ``docs``, as often as taken, range-sorted by their position in the run."""
-    plan = mix(docs, schedule, max_repeats, seed).filter("copies > 0")
+    plan = planned(docs, schedule, max_repeats, seed).filter("copies > 0")
     due = plan.groupBy("turn").agg(F.flatten(F.collect_list("positions")).alias("positions"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), shuffling_hash(docs, seed).alias("turn"))
     # Repeated rows share their turn; one of them stands for all their copies.
