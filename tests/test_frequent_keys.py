@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunelake import schemas
 from tunelake.plans.analyses import plays_with_duration
+from tunelake.plans.enrichment import enriched_plays
 
 PLAYS = 4000
 
@@ -15,7 +16,7 @@ def one_sided(spark):
     known = F.col("id") % 2 == 0
     named = {c: F.when(known, F.lit("x")) for c in ("artist_mbid", "track_mbid")}
     rows = spark.range(PLAYS).select(
-        *[F.col("id").alias(f.name) if f.name == "time_utc" else named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.TRACK_HISTORY]
+        *[(F.col("id") * 86400).alias(f.name) if f.name == "time_utc" else named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.TRACK_HISTORY]
     )
     return rows
 
@@ -45,3 +46,13 @@ def test_durations(spark, one_sided, shuffled):
     found = plays_with_duration(one_sided, dimension(spark, schemas.TRACK_DETAILS, track_mbid="x", duration=7))
     assert most_in_a_task(found) < PLAYS * 0.45
     assert {(r.duration, r["count"]) for r in found.groupBy("duration").count().collect()} == {(7, PLAYS // 2), (None, PLAYS // 2)}
+
+
+def test_enriched_plays(spark, one_sided, shuffled):
+    artist = dimension(spark, schemas.ARTIST, artist_mbid="x", is_metal=True)
+    tags = dimension(spark, schemas.ARTIST_TAGS, artist_mbid="x", tag="t")
+    tracks = dimension(spark, schemas.TRACK_DETAILS, track_mbid="x", duration=7)
+    found = enriched_plays(one_sided.union(one_sided), artist, tags, tracks)
+    assert most_in_a_task(found) < PLAYS * 0.45
+    counts = found.groupBy("tags", "duration", "is_metal").count().collect()
+    assert sorted(map(tuple, counts), key=str) == [(None, None, None, PLAYS // 2), (["t"], 7, True, PLAYS // 2)]
