@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from tunelake import schemas
 from tunelake.plans.analyses import plays_with_duration
-from tunelake.plans.enrichment import enriched_plays
+from tunelake.plans.enrichment import enriched_log, enriched_plays
 
 PLAYS = 4000
 
 
 @pytest.fixture
 def one_sided(spark):
-    """Half of the plays have no ids, the rest are of one track; only that track is known."""
+    """Plays of one month: half of them have no ids, the rest are of one track."""
     known = F.col("id") % 2 == 0
     named = {c: F.when(known, F.lit("x")) for c in ("artist_mbid", "track_mbid")}
     rows = spark.range(PLAYS).select(
-        *[(F.col("id") * 86400).alias(f.name) if f.name == "time_utc" else named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.TRACK_HISTORY]
+        *[(F.col("id") * 600).alias(f.name) if f.name == "time_utc" else named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.TRACK_HISTORY]
     )
     return rows
 
@@ -56,3 +56,4 @@ def test_enriched_plays(spark, one_sided, shuffled):
     assert most_in_a_task(found) < PLAYS * 0.45
     counts = found.groupBy("tags", "duration", "is_metal").count().collect()
     assert sorted(map(tuple, counts), key=str) == [(None, None, None, PLAYS // 2), (["t"], 7, True, PLAYS // 2)]
+    assert most_in_a_task(enriched_log(one_sided, artist, tags, tracks, after=-1)) < PLAYS * 0.45
