@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunelake import schemas
-from tunelake.plans.analyses import plays_with_duration
+from tunelake.plans.analyses import plays_with_duration, plays_with_month_totals
 from tunelake.plans.enrichment import enriched_log, enriched_plays
 
 PLAYS = 4000
@@ -57,3 +57,10 @@ def test_enriched_plays(spark, one_sided, shuffled):
     counts = found.groupBy("tags", "duration", "is_metal").count().collect()
     assert sorted(map(tuple, counts), key=str) == [(None, None, None, PLAYS // 2), (["t"], 7, True, PLAYS // 2)]
     assert most_in_a_task(enriched_log(one_sided, artist, tags, tracks, after=-1)) < PLAYS * 0.45
+
+
+def test_month_totals(spark, one_sided, shuffled):
+    found = plays_with_month_totals(one_sided, dimension(spark, schemas.ARTIST, artist_mbid="x", is_metal=True))
+    assert most_in_a_task(found) < PLAYS * 0.45
+    totals = found.select("month_plays", "is_metal", "flag_plays", "flag_pct").distinct().collect()
+    assert sorted(map(tuple, totals), key=str) == [(PLAYS, None, None, None), (PLAYS, True, PLAYS // 2, 50.0)]

@@ -62,14 +62,22 @@ def top_per_group(
     return counts.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Attach each group's row count to every row of the group.
+def with_group_totals(df: DataFrame, keys: Sequence[str], name: str = "n", few: bool = False) -> DataFrame:
+    """Attach each group's row count to every row of the group; NULL where a key is NULL.
 
     Computed as an aggregate joined back on the keys rather than a window, so
     a large group is counted map-side instead of being buffered in one task.
+    With ``few`` groups, such as months, the totals are sent to the rows, which then stay where they are.
     """
     totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(totals, on=list(keys), how="left")
+    if not few:
+        return df.join(totals, on=list(keys), how="left")
+    # Equality that lets NULLs meet adds no filter below the totals, so both sides share the shuffles of ``df``.
+    totals = totals.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col(name).alias("_total"))
+    same, known = F.lit(True), F.lit(True)
+    for k in keys:
+        same, known = same & F.col(k).eqNullSafe(F.col(f"_of_{k}")), known & F.col(k).isNotNull()
+    return df.join(F.broadcast(totals), same, "left").select(*df.columns, F.when(known, F.col("_total")).alias(name))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
