@@ -77,6 +77,15 @@ def test_stream_month_counts_ignore_repeats_in_later_batches(spark, data_root):
     assert _rows(got) == _rows(want)
 
 
+def test_stream_month_counts_write_plays_only_to_their_store(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="stream-months-")
+    src = _split(t.track_history, f"{work}/history.parquet", 2)
+    before = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    stream_plays_by_month(spark, src, f"{work}/seen", f"{work}/counts", f"{work}/ckpt", files_per_batch=1)
+    assert set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) == before
+
+
 def test_stream_artist_dimension_keeps_latest_landing(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "odd"))
     work = tempfile.mkdtemp(prefix="stream-artists-")

@@ -59,20 +59,27 @@ def stream_play_pages(
     return all_batches(spark, history_out, schemas.TRACK_HISTORY)
 
 
+_PLAYS_PER_TASK = 250_000
 SEEN_SCHEMA = T.StructType(list(schemas.TRACK_HISTORY.fields) + [T.StructField("month", T.DateType(), True)])
 COUNT_SCHEMA = T.StructType([T.StructField("month", T.DateType(), True), T.StructField("plays", T.LongType(), True)])
 
 
 def store_unseen_plays(spark: SparkSession, batch: DataFrame, batch_id: int, seen_out: str) -> DataFrame:
-    """The distinct timed plays of a micro-batch that no earlier one held; they are stored at ``seen_out`` by month."""
-    rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).distinct()
-    rows = cut_lineage(rows.withColumn("month", epoch_month("time_utc")))
+    """The distinct timed plays of a micro-batch that no earlier one held; they are stored at ``seen_out`` by month.
+
+    Plays are moved once, to the task that compares them with earlier ones and writes their month.
+    A month with many plays is shared by several tasks.
+    """
+    rows = batch.filter(F.col("time_utc").isNotNull()).select(*PLAY_COLUMNS).withColumn("month", epoch_month("time_utc"))
     # The batch's months, bounded by the calendar, prune the partitions of the stored rows.
-    months = [row.month for row in rows.select("month").distinct().collect()]
-    earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).filter(F.col("month").isin(months))
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ["month", *PLAY_COLUMNS]]
-    new = rows.alias("r").join(earlier.alias("e"), cond, "left_anti").select("r.*")
-    new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
+    months = {row["month"]: row["count"] for row in rows.groupBy("month").count().collect()}
+    earlier = batches_before(spark, seen_out, SEEN_SCHEMA, batch_id).filter(F.col("month").isin(list(months)))
+    share = F.pmod(F.xxhash64(*PLAY_COLUMNS), F.lit(1 + max(months.values(), default=0) // _PLAYS_PER_TASK))
+    columns = [*PLAY_COLUMNS, "month"]
+    both = rows.withColumn("stored", F.lit(False)).unionByName(earlier.select(*columns, F.lit(True).alias("stored")))
+    met = both.withColumn("share", share).repartition("month", "share").groupBy("share", *columns).agg(F.max("stored").alias("stored"))
+    new = met.filter(~F.col("stored")).select(*columns)
+    new.write.mode("overwrite").partitionBy("month").parquet(f"{seen_out}/batch={batch_id}")
     return spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_out}/batch={batch_id}")
 
 
