@@ -39,3 +39,12 @@ def test_a_play_between_two_sessions_joins_them(spark):
         got = stream_listening_sessions(spark, f"{work}/history", f"{work}/seen", f"{work}/sessions", f"{work}/checkpoint")
         found.append([(r.plays, r.artists) for r in got.collect()])
     assert found == [[(1, 1), (1, 1)], [(3, 1)], [(3, 1)]]
+
+
+def test_no_stored_row_grows_with_its_session(spark):
+    work = tempfile.mkdtemp(prefix="sessions-")
+    _append(spark, [(60 * i, None, f"artist {i % 900}", None, "t", None, "") for i in range(2000)], f"{work}/history")
+    got = stream_listening_sessions(spark, f"{work}/history", f"{work}/seen", f"{work}/sessions", f"{work}/checkpoint")
+    assert [(r.plays, r.artists) for r in got.collect()] == [(2000, 900)]
+    stored = spark.read.parquet(f"{work}/sessions")
+    assert stored.selectExpr("max(length(to_json(struct(*))))").first()[0] < 200
