@@ -1,12 +1,13 @@
 """Name variants against all pairs, and the artist ranking against the solved equations."""
 
+import itertools
 import os
 import random
 
 import numpy as np
 import pytest
 
-from tunelake.operators.likeness import similar_texts
+from tunelake.operators.likeness import _short_pairs, similar_texts
 from tunelake.plans.names import artist_name_variants
 from tunelake.plans.similar import similar_artist_rank
 from tunelake.sources.tables import Tables
@@ -45,6 +46,13 @@ def test_similar_texts_finds_all_pairs(spark, min_likeness):
     assert {(a, b): likeness for a, b, likeness in similar_texts(rows, "t", min_likeness).collect()} == want
 
 
+def test_texts_of_common_pieces_seldom_meet(spark):
+    """Names made of the same few syllables share all their short pieces, yet most of them are not compared."""
+    parts = ["kel", "dor", "mit", "sap", "fun", "gyx", "bcv", "hjw"]
+    names = ["".join(p) for p in itertools.product(parts, repeat=4)]
+    assert _short_pairs(spark.createDataFrame([(n,) for n in names], "text string"), 0.8).count() < len(names)
+
+
 def test_name_variants(spark):
     def play(time, name, mbid):
         return (time, mbid, name, None, None, None, None)
