@@ -1,11 +1,12 @@
 """Recurring artist sequences against a plain walk through all sessions."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
 
-from tunelake.plans.patterns import session_patterns
+from tunelake.plans.patterns import artist_changes, session_patterns
 from tunelake.sources.tables import Tables
 
 PLAYS = "time_utc bigint, artist_mbid string, artist_name string, track_mbid string, track_name string, album_mbid string, album_name string"
@@ -53,3 +54,21 @@ def test_long_patterns_ties_and_gaps(spark):
     assert as_dict(session_patterns(history)) == want
     assert as_dict(session_patterns(history, min_sessions=4)) == recurring(rows, min_sessions=4)
     assert session_patterns(history.limit(0)).count() == 0
+
+
+def test_sessions_over_many_hours(spark):
+    draw = random.Random(5)
+    time, rows = 1_000_000, []
+    for i in range(600):
+        time += draw.choice([0, 60, 600, 1800, 1801, 1801 if i % 7 else 9000])
+        rows.append((time, draw.choice([None, "", "m"]), draw.choice(["A", "A", "B", "C", None if i % 3 else "D"]), None, str(i % 2), None, ""))
+    history = spark.createDataFrame(rows, PLAYS)
+    assert as_dict(session_patterns(history)) == recurring(rows)
+    assert as_dict(session_patterns(history, gap=0)) == recurring(rows, gap=0)
+    assert as_dict(session_patterns(history, gap=120)) == recurring(rows, gap=120)
+
+
+def test_plays_move_without_tracks_and_albums(spark, data_root):
+    changes = artist_changes(Tables(spark, os.path.join(data_root, "sf0.001")).track_history)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "track_name" not in plan and "album_name" not in plan
