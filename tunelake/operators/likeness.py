@@ -74,7 +74,8 @@ def _short_pairs(texts: DataFrame, min_likeness: float) -> DataFrame:
     """Pairs of short texts that may be near each other, ``text_a < text_b``; a pair may come several times."""
     keys = _remainders(texts, min_likeness)
     longer = keys.filter(F.col("longer") == F.char_length("text")).select("key", F.col("text").alias("x"))
-    met = longer.join(keys.select("key", F.col("text").alias("y")), "key")
+    # Spark expects about as many keys as texts and would send them all to every task; there are a hundred times as many.
+    met = longer.hint("merge").join(keys.select("key", F.col("text").alias("y")), "key")
     once = (F.char_length("y") < F.char_length("x")) | ((F.char_length("y") == F.char_length("x")) & (F.col("y") < F.col("x")))
     return met.filter(once).select(F.least("x", "y").alias("text_a"), F.greatest("x", "y").alias("text_b"))
 
